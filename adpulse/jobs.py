@@ -25,6 +25,12 @@ from adpulse.plans.modeling import (
     evaluate_cac_model, evaluate_revenue_model, explain_cac_model, explain_revenue_model, score_spend_plan,
     train_cac_model, train_revenue_model,
 )
+from adpulse.plans.refresh import mart_checks_job as mart_checks
+from adpulse.plans.refresh import refresh_marts_job as refresh_marts
+from adpulse.plans.restatements import incremental_performance_refresh_job as incremental_performance_refresh
+from adpulse.plans.restatements import upsert_performance_restatements_job as upsert_performance_restatements
+from adpulse.sources import generate as G
+from adpulse.sources import ingest as I
 from adpulse.sources.raw import RawTables
 from adpulse.sources.store import TableStore
 
@@ -343,3 +349,52 @@ def cac_training_set(spark, source_dir):
 def sequential_split(spark, source_dir):
     return M.sequential_split(cac_training_set(spark, source_dir), "split_date")
 
+
+
+# Generators: parameters follow the given tables' spans and sizes
+
+def _span(df: DataFrame, col: str):
+    from pyspark.sql import functions as F
+    return df.agg(F.min(col), F.max(col), F.count(F.lit(1))).first()
+
+
+def generate_performance(spark, source_dir):
+    lo, hi, _ = _span(_raw(spark, source_dir).perf, "date")
+    kwargs = {"start": lo, "end": hi} if lo is not None else {}
+    return _publish(spark, G.generate_performance(spark, **kwargs), "marketing_perf_raw")
+
+
+def generate_conversions(spark, source_dir):
+    lo, hi, n = _span(_raw(spark, source_dir).conv, "conversion_date")
+    kwargs = {"start": lo, "days": (hi - lo).days + 1} if lo is not None else {}
+    return _publish(spark, G.generate_conversions(spark, n=max(n, 1), **kwargs), "conversion_raw")
+
+
+def generate_crm_events(spark, source_dir):
+    lo, hi, n = _span(_raw(spark, source_dir).crm, "status_change_date")
+    kwargs = {"start": lo, "days": (hi - lo).days + 1} if lo is not None else {}
+    return _publish(spark, G.generate_crm_events(spark, n=max(n, 1), **kwargs), "crm_events_raw")
+
+
+def generate_budgets(spark, source_dir):
+    lo, hi, _ = _span(_raw(spark, source_dir).budgets, "budget_month")
+    kwargs = {"first": lo, "last": hi} if lo is not None else {}
+    return _publish(spark, G.generate_budgets(spark, **kwargs), "campaign_budgets_dim")
+
+
+# Landing
+
+def ingest_performance(spark, source_dir):
+    return I.ingest(spark, source_dir, "marketing_perf_raw", TableStore.default(spark))
+
+
+def ingest_conversions(spark, source_dir):
+    return I.ingest(spark, source_dir, "conversion_raw", TableStore.default(spark))
+
+
+def ingest_crm_events(spark, source_dir):
+    return I.ingest(spark, source_dir, "crm_events_raw", TableStore.default(spark))
+
+
+def ingest_budgets(spark, source_dir):
+    return I.ingest(spark, source_dir, "campaign_budgets_dim", TableStore.default(spark), target="campaign_budgets_dim")
