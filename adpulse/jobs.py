@@ -398,3 +398,8 @@ def ingest_crm_events(spark, source_dir):
 
 def ingest_budgets(spark, source_dir):
     return I.ingest(spark, source_dir, "campaign_budgets_dim", TableStore.default(spark), target="campaign_budgets_dim")
+
+
+def events_milestone_pacing(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    return PC.events_milestone_pacing(raw.perf, raw.budgets)

@@ -109,13 +109,18 @@ def pacing_status(df: DataFrame, paid_band: float = 0.15, bursty_band: float = 0
     )
 
 
-def budget_pacing(perf: DataFrame, budgets: DataFrame) -> DataFrame:
-    """The 12-column pacing mart, one row per (date, campaign, channel label)."""
-    df = month_to_date_spend(daily_spend(perf))
+def pacing_from_daily(daily: DataFrame, budgets: DataFrame) -> DataFrame:
+    """The pacing mart from daily spend rows (as produced by ``daily_spend``)."""
+    df = month_to_date_spend(daily)
     df = pacing_status(budget_variance(df, budgets))
     return df.select(*PACING_COLUMNS)
 
 
+def budget_pacing(perf: DataFrame, budgets: DataFrame) -> DataFrame:
+    """The 12-column pacing mart, one row per (date, campaign, channel label)."""
+    return pacing_from_daily(daily_spend(perf), budgets)
+
+
 def missing_budgets(perf: DataFrame, budgets: DataFrame) -> DataFrame:
     """Campaign-months with spend rows but no budget row."""
     spend0 = money(F.coalesce(F.col("spend"), F.lit(0.0)))
@@ -186,3 +191,41 @@ def weekday_pacing(perf: DataFrame, budgets: DataFrame, paid_band: float = 0.15,
         alert(L.spend_type(F.col("channel")), F.col("mtd_spend"), F.col("weighted_target_mtd_spend"),
               paid_band, bursty_band).alias("weighted_pacing_status"),
     )
+
+
+def events_milestone_pacing(perf: DataFrame, budgets: DataFrame, band: float = 0.40) -> DataFrame:
+    """Events spend tracked against the month's budget by event milestones.
+
+    Bursty Events spend lands on a few event days, so a linear daily target reads
+    as stalled on every other day. Here each day with Events spend in a month is a
+    milestone: at milestone k of the month's K, the target is k / K of the monthly
+    budget, and the alert compares month-to-date Events spend with it using the
+    bursty band. Only rows with the exact 'Events' label count.
+    """
+    daily = daily_spend(perf.filter(F.col("channel").isin(*L.BURSTY_CHANNELS) & F.col("date").isNotNull()))
+    events = daily.filter(F.col("daily_spend_exact") > 0)
+    month = Window.partitionBy("campaign_id", "budget_month")
+    order = month.orderBy("date", "channel")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = events.withColumns({
+        "milestone": F.row_number().over(order).cast("bigint"),
+        "milestones_in_month": F.count(F.lit(1)).over(month).cast("bigint"),
+        "mtd_exact": F.sum("daily_spend_exact").over(running),
+    })
+    df = df.join(monthly_budgets(budgets), ["campaign_id", "budget_month"], "left")
+    b = F.coalesce(F.col("monthly_allocated_budget"), F.lit(0.0))
+    m = F.col("mtd_exact").cast("double")
+    target = r2(b * F.col("milestone").cast("double") / F.col("milestones_in_month").cast("double"))
+    df = df.withColumns({"monthly_allocated_budget": b, "milestone_target_spend": target})
+    status = (
+        F.when(m > F.col("milestone_target_spend") * F.lit(1.0 + band), F.lit(OVERPACING))
+        .when(m < F.col("milestone_target_spend") * F.lit(1.0 - band), F.lit(UNDERPACING))
+        .otherwise(F.lit("ON TRACK (Milestone)"))
+    )
+    return df.select(
+        "date", "budget_month", "campaign_id", "channel", "milestone", "milestones_in_month",
+        "daily_actual_spend", r2(m).alias("cumulative_event_spend"), "monthly_allocated_budget",
+        "milestone_target_spend", r2(m - F.col("milestone_target_spend")).alias("milestone_variance_amount"),
+        F.coalesce(r2(ratio(m, b) * 100), F.lit(0.0)).alias("monthly_budget_burn_pct"),
+        status.alias("milestone_status"),
+    )
