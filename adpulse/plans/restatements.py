@@ -114,7 +114,7 @@ def refresh_incrementally(spark: SparkSession, perf: DataFrame, conv: DataFrame,
                                         seen_conv.join(touched, "campaign_id", "left_semi"))
         if store.exists(name):
             kept = store.read(name).join(touched, "campaign_id", "left_anti")
-            fresh = kept.unionByName(fresh)
+            fresh = kept.select(*P.PERFORMANCE_COLUMNS).unionByName(fresh.select(*P.PERFORMANCE_COLUMNS))
         store.write(fresh, name, tag=_tag(load))
     return store.read(name)
 
