@@ -105,14 +105,23 @@ def cohort_sizes(acq: DataFrame) -> DataFrame:
 def cohort_activity(lifecycle: DataFrame) -> DataFrame:
     """Active users, all revenue, won revenue and wins per cohort, campaign and age.
 
-    ``*_exact`` columns keep the decimal sums for the running totals.
+    Two plain aggregates instead of a distinct count: first per (cohort, campaign, age,
+    user), which partial aggregation shrinks before the shuffle, then per (cohort,
+    campaign, age), where each user row counts once. ``*_exact`` columns keep the
+    decimal sums for the running totals.
     """
     won = F.col("conversion_type") == L.CLOSED_WON
-    return lifecycle.groupBy(*COHORT_KEYS, "cohort_age_month").agg(
-        F.countDistinct("user_id").cast("bigint").alias("active_users_in_period"),
-        F.sum(money("revenue")).alias("gross_exact"),
-        F.coalesce(F.sum(F.when(won, money("revenue"))), F.lit(0).cast("decimal(28,2)")).alias("won_exact"),
-        F.count_if(won).cast("bigint").alias("period_closed_won_count"),
+    keys = [*COHORT_KEYS, "cohort_age_month"]
+    per_user = lifecycle.groupBy(*keys, "user_id").agg(
+        F.sum(money("revenue")).alias("gross"),
+        F.sum(F.when(won, money("revenue"))).alias("won"),
+        F.count_if(won).alias("wins"),
+    )
+    return per_user.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_users_in_period"),
+        F.sum("gross").alias("gross_exact"),
+        F.coalesce(F.sum("won"), F.lit(0).cast("decimal(38,2)")).alias("won_exact"),
+        F.sum("wins").cast("bigint").alias("period_closed_won_count"),
     ).withColumns({
         "gross_period_revenue": F.col("gross_exact").cast("double"),
         "period_closed_won_revenue": F.col("won_exact").cast("double"),
