@@ -103,6 +103,11 @@ def is_paying(status: Column, free_statuses=FREE_STATUSES) -> Column:
 _EDGE_SPACE = r"^[\t\n\x0B\f\r \x{85}\p{Z}]+|[\t\n\x0B\f\r \x{85}\p{Z}]+$"
 
 
+def trim_unicode(c: Column) -> Column:
+    """Remove leading and trailing Unicode white space, no-break space included."""
+    return F.regexp_replace(c, _EDGE_SPACE, "")
+
+
 def normalize_label(c: Column) -> Column:
     """Trim Unicode white space at both ends and lower-case."""
-    return F.lower(F.regexp_replace(c, _EDGE_SPACE, ""))
+    return F.lower(trim_unicode(c))

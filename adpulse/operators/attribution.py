@@ -151,8 +151,7 @@ def account_key(user_id: F.Column) -> F.Column:
     The feeds carry no company column; ids exported by different trackers for one
     buyer differ only by padding and a suffix, so they collapse to one account.
     """
-    trimmed = F.regexp_replace(user_id, r"^[\t\n\x0B\f\r \x{85}\p{Z}]+|[\t\n\x0B\f\r \x{85}\p{Z}]+$", "")
-    return F.regexp_extract(trimmed, r"^(USR-[0-9]+)", 1)
+    return F.regexp_extract(L.trim_unicode(user_id), r"^(USR-[0-9]+)", 1)
 
 
 def account_attribution(current: DataFrame) -> DataFrame:

@@ -10,16 +10,15 @@ day and all later days of that month.
 
 from __future__ import annotations
 
-import posixpath
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.operators import customers as CU
 from adpulse.operators import pacing as PC
 from adpulse.operators import performance as P
 from adpulse.sources.store import TableStore
-from adpulse.streaming.tables import replace_keys, run_available, same_key, upsert_batch, epoch_tag
+from adpulse.functions import labels as L
+from adpulse.streaming.tables import epoch_tag, run_available, same_key, upsert_batch
 
 FUNNEL_KEYS = ["date", "campaign_id"]
 STATUS_KEYS = ["user_id"]
@@ -49,7 +48,6 @@ def customer_state(events: DataFrame) -> DataFrame:
 
 def stream_customer_status(events: DataFrame, store: TableStore, name: str, checkpoint: str) -> DataFrame:
     """Keep ``name`` equal to the latest status per customer; older late rows never win."""
-    from adpulse.functions import labels as L
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         status = F.col("last.status")
@@ -96,10 +94,3 @@ def stream_budget_pacing(events: DataFrame, budgets: DataFrame, store: TableStor
 
     run_available(daily, handle, checkpoint)
     return store.read(name)
-
-
-def checkpoint_path(root: str, name: str) -> str:
-    return posixpath.join(root, "streams", name)
-
-
-__all__ = ["stream_daily_funnel", "stream_customer_status", "stream_budget_pacing", "replace_keys", "SparkSession"]

@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adpulse.sources.schemas import RAW_TABLES
 from adpulse.sources.store import TableStore
@@ -64,14 +63,3 @@ def run_available(df: DataFrame, handler, checkpoint: str, output_mode: str = "u
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def last_result(store: TableStore, name: str) -> DataFrame:
-    return store.read(name)
-
-
-__all__ = ["read_feed", "replace_keys", "upsert_batch", "run_available", "F"]
