@@ -45,15 +45,14 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - self.weights[buckets].sum(), -30, 30)))
 
 
-def fit(texts: list[np.ndarray], grades: np.ndarray, levels: int = len(GRADES), rounds: int = 150, rate: float = 0.05, decay: float = 1e-4) -> OrdinalModel:
-    """Maximum likelihood by Adam over all rows, each grade weighing the same. Exponentials keep thresholds in order."""
+def fit(texts: list[np.ndarray], grades: np.ndarray, levels: int = len(GRADES), rounds: int = 300, rate: float = 0.05, decay: float = 1e-4) -> OrdinalModel:
+    """Maximum likelihood by Adam over all rows. Exponentials keep thresholds in order."""
     flat, owner = np.concatenate([*texts, np.zeros(0, np.int32)]), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     used, flat, count = np.unique(flat, return_inverse=True, return_counts=True)
     mean = np.bincount(flat, grades[owner], len(used)) / np.maximum(1, count)
     error = (grades.std() if len(grades) else 0) / np.sqrt(np.maximum(1, count)) + 1e-9
     known = ((count >= 5) & (np.abs(mean - grades.sum() / max(1, len(grades))) >= LEAST_DEVIATION * error))[flat]
     flat, owner = flat[known], owner[known]
-    weight = (len(grades) / levels / np.maximum(1, np.bincount(grades, minlength=levels)))[grades]
     weights, base = np.zeros(len(used)), np.concatenate([[-1.0], np.zeros(levels - 2)])
     cuts = lambda: np.cumsum(np.concatenate([base[:1], np.exp(base[1:])]))
     moments = [np.zeros((2, len(p))) for p in (weights, base)]
@@ -61,7 +60,7 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, levels: int = len(GRADES),
         score, edges = np.bincount(owner, weights[flat], len(texts)), np.concatenate([[-np.inf], cuts(), [np.inf]])
         upper, lower = (1 / (1 + np.exp(np.clip(score - edges[grades + i], -30, 30))) for i in (1, 0))
         likely = np.maximum(upper - lower, 1e-9)
-        slope_up, slope_low = weight * upper * (1 - upper) / likely, weight * lower * (1 - lower) / likely
+        slope_up, slope_low = upper * (1 - upper) / likely, lower * (1 - lower) / likely
         d_score = (slope_up - slope_low) / len(texts)
         d_cut = np.bincount(grades, -slope_up, levels)[:-1] + np.bincount(grades, slope_low, levels)[1:]
         d_base = np.cumsum(d_cut[::-1])[::-1] / len(texts) * np.concatenate([[1.0], np.exp(base[1:])])

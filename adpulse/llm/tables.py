@@ -6,11 +6,11 @@ import posixpath
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adpulse.sources.store import checkpoint_dir
 
@@ -42,9 +42,14 @@ def count_sketch(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SKETCH_BITS, np.uint32)
-        for batch in batches:
-            for h in hashes(batch):
-                total += np.bincount((h >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total)).astype(np.uint32)
+        waiting, held = [], 0
+        for h in chain(chain.from_iterable(map(hashes, batches)), [None]):
+            if h is not None:
+                waiting.append((h >> np.uint64(64 - SKETCH_BITS)).astype(np.int32))
+                held += len(h)
+            if waiting and (h is None or held >= len(total)):
+                total += np.bincount(np.concatenate(waiting), minlength=len(total)).astype(np.uint32)
+                waiting, held = [], 0
         parts = total.reshape(-1, size)
         at = np.flatnonzero(parts.any(axis=1))
         yield pa.RecordBatch.from_pydict({"part": pa.array(at, pa.int32()), "counts": pa.array([zlib.compress(parts[i].tobytes(), 1) for i in at], pa.binary())})
@@ -67,8 +72,3 @@ def count_sketch(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.n
 def sketched(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The sketch's counts of the given hashes."""
     return counts[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
-
-
-def salt(column: str, parts: int) -> F.Column:
-    """A stable number below `parts` for each value, to split hot keys."""
-    return F.pmod(F.xxhash64(column, F.lit("salt")), F.lit(parts)).cast("int")
