@@ -94,35 +94,34 @@ def near_copies(docs: DataFrame) -> DataFrame:
     rarity = count_sketch(docs.select("text"), lambda batch: shingle_sets(batch.column(0)))
     signed = materialize(signatures(docs, rarity), "signatures")
 
-    # One node for each distinct set, by its smallest doc_id; one group for each distinct prefix and size.
+    # One node for each distinct set, and one group for each distinct prefix and size, both known by their smallest doc_id.
     same_set = ["n", "prefix_key", "set_sum", "set_xor"]
-    nodes = materialize(signed.filter("n > 0").groupBy(same_set).agg(F.min("doc_id").alias("node")), "shingle-sets")
-    hubs = nodes.groupBy("prefix_key").agg(F.min("node").alias("first_node"))
-    groups = materialize(signed.join(hubs, F.col("doc_id") == F.col("first_node"), "left_semi").select("prefix_key", "doc_id", "n", "prefix"), "groups")
-    postings = groups.select("prefix_key", F.col("doc_id").alias("first_node"), "n", F.posexplode("prefix").alias("place", "shingle"))
-
-    earliest = postings.groupBy("shingle").agg(F.min(F.struct("place", "first_node", "n")).alias("hub"), F.count("*").alias("groups"))
-    earliest = earliest.filter("groups > 1").select("shingle", F.col("hub.first_node").alias("b"), F.col("hub.n").alias("n_b"))
-    paired = postings.join(earliest, "shingle").filter((5 * F.least("n", "n_b") >= 4 * F.greatest("n", "n_b")) & (F.col("b") != F.col("first_node")))
-    members = nodes.select("prefix_key", F.col("node").alias("a"))
-    to_hub = paired.select("prefix_key", "b").distinct().join(members, "prefix_key").select("a", "b")
-    inside = members.join(hubs, "prefix_key").select("a", F.col("first_node").alias("b")).filter("a <> b")
+    nodes = signed.filter("n > 0").groupBy(same_set).agg(F.min("doc_id").alias("node"))
+    first = nodes.groupBy("prefix_key").agg(F.min("node").alias("group"))
+    nodes = materialize(nodes.join(first, "prefix_key").select("group", "node", "set_sum", "set_xor"), "shingle-sets")
+    kept = signed.join(nodes.select("group").distinct(), F.col("doc_id") == F.col("group"), "left_semi")
+    groups = materialize(kept.select(F.col("doc_id").alias("group"), F.col("n").cast("int").alias("n"), "prefix"), "groups")
+    postings = groups.select("group", "n", F.posexplode("prefix").alias("place", "shingle"))
+
+    earliest = postings.groupBy("shingle").agg(F.min(F.struct("place", "group", "n")).alias("hub"), F.count("*").alias("groups"))
+    earliest = earliest.filter("groups > 1").select("shingle", F.col("hub.group").alias("b"), F.col("hub.n").alias("n_b"))
+    paired = postings.join(earliest, "shingle").filter((5 * F.least("n", "n_b") >= 4 * F.greatest("n", "n_b")) & (F.col("b") != F.col("group")))
+    to_hub = paired.select("group", "b").distinct().join(nodes, "group").select(F.col("node").alias("a"), "b")
+    inside = nodes.filter("node <> group").select(F.col("node").alias("a"), F.col("group").alias("b"))
     links = materialize(similar_pairs(materialize(to_hub.union(inside).distinct(), "hub-pairs"), docs), "hub-links")
     found = connected_components(links)
 
     # What is left: groups, split by component, that share a shingle and are still apart.
-    placed = nodes.join(found, "node", "left").select("prefix_key", "node", F.coalesce("component", "node").alias("component"))
-    parts = placed.groupBy("prefix_key", "component").agg(F.count("*").alias("nodes"))
-    spread = postings.join(parts, "prefix_key").select("shingle", "prefix_key", "component", "n", "place")
+    placed = nodes.join(found, "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
+    spread = postings.join(placed.select("group", "component").distinct(), "group")
     mixed = spread.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     apart = materialize(spread.join(mixed.select("shingle"), "shingle"), "apart")
     a, b = (apart.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in apart.columns if c != "shingle")) for side in "ab")
     room = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))  # from the shared shingle on
     close = a.join(b, "shingle").filter((F.col("component_a") < F.col("component_b")) & _enough(room, F.col("n_a"), F.col("n_b")))
-    keys = [f"{c}_{side}" for side in "ab" for c in ("prefix_key", "component")]
-    wide = close.select(keys).distinct()
+    wide = close.select("group_a", "component_a", "group_b", "component_b").distinct()
     for side in "ab":
-        wide = wide.join(placed.select(F.col("prefix_key").alias(f"prefix_key_{side}"), F.col("component").alias(f"component_{side}"), F.col("node").alias(side)), [f"prefix_key_{side}", f"component_{side}"])
+        wide = wide.join(placed.select(*(F.col(c).alias(f"{c}_{side}") for c in ("group", "component")), F.col("node").alias(side)), [f"group_{side}", f"component_{side}"])
     more = similar_pairs(materialize(wide.select("a", "b"), "group-pairs"), docs)
     final = connected_components(links.union(more))
 
