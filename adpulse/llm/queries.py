@@ -14,6 +14,7 @@ from adpulse.llm.near_copies import near_copies
 from adpulse.llm.packing import packing_report
 from adpulse.llm.personal_data import replace_personal_data
 from adpulse.llm.quality import grade_documents
+from adpulse.llm.repeated_text import removal_report
 from adpulse.llm.url_reputation import judge_pages
 
 #: Keys the surrogates of these jobs. Whoever knows it can test guesses, so a deployment sets its own.
@@ -44,6 +45,11 @@ def contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     return contamination_report(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What remains of each document without passages of 100 bytes that occur earlier."""
+    return removal_report(table(spark, source_dir, "documents"))
+
+
 def vector_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return nearest_neighbours(table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -16,7 +16,8 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_LETTERS = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+#: A random value for each byte.
+LETTERS = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 
 #: Bytes that belong to a word: everything but white space, or digits, ASCII letters and all non-ASCII characters.
 NOT_SPACE = np.ones(256, bool)
@@ -113,7 +114,7 @@ def words(block: Block, kind: np.ndarray) -> Words:
     starts[edges] = inside[1:-1][edges]
     ends[edges - 1] = inside[1:-1][edges - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return Words(start, end, np.searchsorted(start, block.bounds), range_hash(prefix_hash(_LETTERS[data]), start, end))
+    return Words(start, end, np.searchsorted(start, block.bounds), range_hash(prefix_hash(LETTERS[data]), start, end))
 
 
 def window_hash(hashes: np.ndarray, size: int) -> np.ndarray:
