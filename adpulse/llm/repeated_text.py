@@ -146,10 +146,15 @@ def _stretches(docs: DataFrame) -> DataFrame:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in blocks(batch.column(1)):
                 text, first, size, anchor, key, around = anchored_stretches(block.data, block.bounds)
-                place = (first - block.bounds[text]) << 14 | size << 7 | (anchor - first)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), around.view(np.int64), ids[block.first + text], place)], ["anchor", "around", "doc_id", "place"])
+                place, doc = (first - block.bounds[text]) << 14 | size << 7 | (anchor - first), ids[block.first + text]
+                # Copies within the block are settled here. They get keys of their own, so a text that repeats itself
+                # doesn't send all its stretches to one task.
+                order, known = np.lexsort((place, doc, around)), np.zeros(len(place), bool)
+                known[order[1:]] = around[order[1:]] == around[order[:-1]]
+                key = np.where(known, mix(around + place.astype(np.uint64)), key)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), around.view(np.int64), doc, place, known)], ["anchor", "around", "doc_id", "place", "known"])
 
-    return docs.mapInArrow(cut, "anchor long, around long, doc_id long, place long")
+    return docs.mapInArrow(cut, "anchor long, around long, doc_id long, place long, known boolean")
 
 
 def _sorted_runs(asked: DataFrame, parts: int) -> DataFrame:
@@ -208,7 +213,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     the same document and an earlier start). doc_id is taken as a key."""
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).filter("doc_id IS NOT NULL")
     same = Window.partitionBy("anchor", "around").orderBy("doc_id", "place")
-    spread = _stretches(texts).repartition("anchor").withColumn("copy", F.row_number().over(same) > 1)
+    spread = _stretches(texts).repartition("anchor").withColumn("copy", F.col("known") | (F.row_number().over(same) > 1))
     kinds = spread.withColumn("kinds", F.sum(F.when(F.col("copy"), 0).otherwise(1)).over(Window.partitionBy("anchor")))
     marked = materialize(kinds.filter("copy OR kinds > 1").select("doc_id", "anchor", "place", "copy"), "stretches")
 
