@@ -43,15 +43,6 @@ def money(c: Column | str) -> Column:
     return _col(c).cast(MONEY)
 
 
-def money_sum(c: Column | str) -> Column:
-    """Exact sum of a money column, returned as a double (NULLs skipped)."""
-    return F.sum(money(c)).cast("double")
-
-
 def money_sum0(c: Column | str) -> Column:
     """Exact sum with NULL treated as 0; 0.0 for an empty group."""
     return F.coalesce(F.sum(money(F.coalesce(_col(c), F.lit(0.0)))), F.lit(0).cast(MONEY)).cast("double")
-
-
-def as_double(c: Column | str) -> Column:
-    return _col(c).cast("double")

@@ -287,7 +287,7 @@ def attribution_comparison(spark, source_dir):
 
 
 def account_attribution(spark, source_dir):
-    return A.account_attribution(A.dedupe_conversions(_raw(spark, source_dir).conv))
+    return A.account_attribution(A.dedupe_conversions(_raw(spark, source_dir).conv), _raw(spark, source_dir).user_accounts)
 
 
 # Reporting and quality
@@ -351,34 +351,27 @@ def sequential_split(spark, source_dir):
 
 
 
-# Generators: parameters follow the given tables' spans and sizes
+# Generators: names and types follow the given table, sizes and spans are the generators' own
 
-def _span(df: DataFrame, col: str):
-    return df.agg(F.min(col), F.max(col), F.count(F.lit(1))).first()
+def _like(df: DataFrame, table: DataFrame) -> DataFrame:
+    types = dict(table.dtypes)
+    return df.select(*[F.col(c).cast(types.get(c, t)).alias(c) for c, t in df.dtypes])
 
 
 def generate_performance(spark, source_dir):
-    lo, hi, _ = _span(_raw(spark, source_dir).perf, "date")
-    kwargs = {"start": lo, "end": hi} if lo is not None else {}
-    return _publish(spark, G.generate_performance(spark, **kwargs), "marketing_perf_raw")
+    return _publish(spark, _like(G.generate_performance(spark), _raw(spark, source_dir).perf), "marketing_perf_raw")
 
 
 def generate_conversions(spark, source_dir):
-    lo, hi, n = _span(_raw(spark, source_dir).conv, "conversion_date")
-    kwargs = {"start": lo, "days": (hi - lo).days + 1} if lo is not None else {}
-    return _publish(spark, G.generate_conversions(spark, n=max(n, 1), **kwargs), "conversion_raw")
+    return _publish(spark, _like(G.generate_conversions(spark), _raw(spark, source_dir).conv), "conversion_raw")
 
 
 def generate_crm_events(spark, source_dir):
-    lo, hi, n = _span(_raw(spark, source_dir).crm, "status_change_date")
-    kwargs = {"start": lo, "days": (hi - lo).days + 1} if lo is not None else {}
-    return _publish(spark, G.generate_crm_events(spark, n=max(n, 1), **kwargs), "crm_events_raw")
+    return _publish(spark, _like(G.generate_crm_events(spark), _raw(spark, source_dir).crm), "crm_events_raw")
 
 
 def generate_budgets(spark, source_dir):
-    lo, hi, _ = _span(_raw(spark, source_dir).budgets, "budget_month")
-    kwargs = {"first": lo, "last": hi} if lo is not None else {}
-    return _publish(spark, G.generate_budgets(spark, **kwargs), "campaign_budgets_dim")
+    return _publish(spark, _like(G.generate_budgets(spark), _raw(spark, source_dir).budgets), "campaign_budgets_dim")
 
 
 # Landing
@@ -401,4 +394,4 @@ def ingest_budgets(spark, source_dir):
 
 def events_milestone_pacing(spark, source_dir):
     raw = _raw(spark, source_dir)
-    return PC.events_milestone_pacing(raw.perf, raw.budgets)
+    return PC.events_milestone_pacing(raw.perf, raw.budgets, raw.event_milestones)

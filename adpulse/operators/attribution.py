@@ -122,12 +122,6 @@ def position_attribution(current: DataFrame) -> DataFrame:
     return _by_campaign(position_credit(touches(current)))
 
 
-def last_touch_attribution(current: DataFrame) -> DataFrame:
-    """Won revenue credited to the campaign on the win's own row."""
-    t = touches(current).filter(F.col("is_win"))
-    return t.groupBy("campaign_id").agg(F.sum(money("win_revenue")).cast("double").alias("last_touch_revenue"))
-
-
 def attribution_comparison(current: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Last-touch, linear and U-shaped revenue per campaign with its channel."""
     t = touches(current)
@@ -145,24 +139,20 @@ def attribution_comparison(current: DataFrame, campaigns: DataFrame) -> DataFram
     )
 
 
-def account_key(user_id: F.Column) -> F.Column:
-    """Account of a user id: the id trimmed and cut at its first space or tracking suffix.
-
-    The feeds carry no company column; ids exported by different trackers for one
-    buyer differ only by padding and a suffix, so they collapse to one account.
-    """
-    return F.regexp_extract(L.trim_unicode(user_id), r"^(USR-[0-9]+)", 1)
+def clean_user(user_id: F.Column) -> F.Column:
+    """A user id without padding and tracking suffix."""
+    return F.coalesce(F.nullif(F.regexp_extract(L.trim_unicode(user_id), r"^(USR-[0-9]+)", 1), F.lit("")), user_id)
 
 
-def account_attribution(current: DataFrame) -> DataFrame:
-    """Linear attribution with touches grouped by account instead of by raw user id.
+def account_attribution(current: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Linear attribution with touches grouped by company account instead of by user.
 
-    A win credits every touch of the account up to it, so a buying committee's
-    earlier touches by other members share the deal. Output per campaign, with the
-    per-user linear credit alongside for comparison.
+    ``accounts`` names the account of each user. A win credits every touch of the
+    account up to it, so earlier touches by colleagues share the deal; a user without
+    account stands alone. The linear credit per user comes along for comparison.
     """
-    keyed = current.withColumn("account_id", F.coalesce(F.nullif(account_key(F.col("user_id")), F.lit("")), F.col("user_id")))
-    by_account = keyed.drop("user_id").withColumnRenamed("account_id", "user_id")
+    keyed = current.withColumn("_user", clean_user(F.col("user_id"))).join(accounts.select(F.col("user_id").alias("_user"), "account_id"), "_user", "left")
+    by_account = keyed.withColumn("user_id", F.coalesce(F.concat(F.lit("account "), F.col("account_id").cast("string")), F.col("_user"))).drop("_user", "account_id")
     acct = _by_campaign(linear_credit(touches(by_account))).select(
         "campaign_id", F.col("credited_revenue").alias("account_credited_revenue"),
         F.col("credited_wins").alias("account_credited_wins"),

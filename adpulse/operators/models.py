@@ -128,8 +128,24 @@ class LinearModel:
         return expr
 
 
+def solve_normal_equations(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:
+    """Least-squares coefficients; of collinear features, those of minimum norm.
+
+    Rank is judged on features scaled to unit length, so a feature's unit of measure
+    never decides whether it counts.
+    """
+    scale = np.sqrt(np.diag(xtx))
+    values, vectors = np.linalg.eigh(xtx / np.outer(scale, scale))
+    kept = values > 1e-10 * values[-1]
+    beta = vectors[:, kept] @ (vectors[:, kept].T @ (xty / scale) / values[kept]) / scale
+    if not kept.all():
+        free, _ = np.linalg.qr(vectors[:, ~kept] / scale[:, None])
+        beta -= free @ (free.T @ beta)
+    return beta
+
+
 def fit_ols(train: DataFrame, features: list[str], label: str) -> LinearModel:
-    """OLS with intercept via distributed centred normal equations and a driver-side pseudo-inverse."""
+    """OLS with intercept via distributed centred normal equations, solved on the driver."""
     x = [F.col(f).cast("double") for f in features]
     y = F.col(label).cast("double")
     first = train.agg(
@@ -163,7 +179,7 @@ def fit_ols(train: DataFrame, features: list[str], label: str) -> LinearModel:
             xtx[pos[a], pos[b]] = xtx[pos[b], pos[a]] = v
         for a in active:
             xty[pos[a]] = second[f"r{a}"]
-        beta = np.linalg.pinv(xtx, rcond=1e-12, hermitian=True) @ xty
+        beta = solve_normal_equations(xtx, xty)
         for a in active:
             coefs[features[a]] = float(beta[pos[a]])
     intercept = my - sum(coefs[f] * float(means[f]) for f in features)

@@ -193,39 +193,28 @@ def weekday_pacing(perf: DataFrame, budgets: DataFrame, paid_band: float = 0.15,
     )
 
 
-def events_milestone_pacing(perf: DataFrame, budgets: DataFrame, band: float = 0.40) -> DataFrame:
-    """Events spend tracked against the month's budget by event milestones.
-
-    Bursty Events spend lands on a few event days, so a linear daily target reads
-    as stalled on every other day. Here each day with Events spend in a month is a
-    milestone: at milestone k of the month's K, the target is k / K of the monthly
-    budget, and the alert compares month-to-date Events spend with it using the
-    bursty band. Only rows with the exact 'Events' label count.
+def events_milestone_pacing(perf: DataFrame, budgets: DataFrame, milestones: DataFrame, band: float = 0.40) -> DataFrame:
+    """Events spend tracked against the month's budget by planned milestones.
+
+    Events spend lands on a few days, so a linear daily target reads as stalled on all
+    others. Each milestone plans a share of the month's budget to be spent by its due
+    date; actual spend up to that day is compared with it. One row per milestone, also
+    of months without spend or budget (0). Only the exact Events label counts.
     """
     daily = daily_spend(perf.filter(F.col("channel").isin(*L.BURSTY_CHANNELS) & F.col("date").isNotNull()))
-    events = daily.filter(F.col("daily_spend_exact") > 0)
-    month = Window.partitionBy("campaign_id", "budget_month")
-    order = month.orderBy("date", "channel")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = events.withColumns({
-        "milestone": F.row_number().over(order).cast("bigint"),
-        "milestones_in_month": F.count(F.lit(1)).over(month).cast("bigint"),
-        "mtd_exact": F.sum("daily_spend_exact").over(running),
-    })
+    daily = daily.select("campaign_id", "budget_month", "date", "daily_spend_exact")
+    keys = ["campaign_id", "budget_month", "milestone", "due_date", "planned_budget_share"]
+    spent = F.sum(F.when(F.col("date") <= F.col("due_date"), F.col("daily_spend_exact")))
+    df = milestones.join(daily, ["campaign_id", "budget_month"], "left").groupBy(*keys).agg(spent.cast("double").alias("spent"))
     df = df.join(monthly_budgets(budgets), ["campaign_id", "budget_month"], "left")
-    b = F.coalesce(F.col("monthly_allocated_budget"), F.lit(0.0))
-    m = F.col("mtd_exact").cast("double")
-    target = r2(b * F.col("milestone").cast("double") / F.col("milestones_in_month").cast("double"))
-    df = df.withColumns({"monthly_allocated_budget": b, "milestone_target_spend": target})
-    status = (
-        F.when(m > F.col("milestone_target_spend") * F.lit(1.0 + band), F.lit(OVERPACING))
-        .when(m < F.col("milestone_target_spend") * F.lit(1.0 - band), F.lit(UNDERPACING))
-        .otherwise(F.lit("ON TRACK (Milestone)"))
-    )
+    budget, spent = F.coalesce(F.col("monthly_allocated_budget"), F.lit(0.0)), F.coalesce(F.col("spent"), F.lit(0.0))
+    target = r2(budget * F.col("planned_budget_share"))
+    status = F.when(spent > target * (1 + band), OVERPACING).when(spent < target * (1 - band), UNDERPACING).otherwise("ON TRACK (Milestone)")
     return df.select(
-        "date", "budget_month", "campaign_id", "channel", "milestone", "milestones_in_month",
-        "daily_actual_spend", r2(m).alias("cumulative_event_spend"), "monthly_allocated_budget",
-        "milestone_target_spend", r2(m - F.col("milestone_target_spend")).alias("milestone_variance_amount"),
-        F.coalesce(r2(ratio(m, b) * 100), F.lit(0.0)).alias("monthly_budget_burn_pct"),
+        *keys,
+        budget.alias("monthly_allocated_budget"),
+        target.alias("milestone_target_spend"),
+        r2(spent).alias("cumulative_event_spend"),
+        r2(spent - target).alias("milestone_variance_amount"),
         status.alias("milestone_status"),
     )

@@ -120,13 +120,9 @@ def rolling_spend(df: DataFrame, rows: int = 7) -> DataFrame:
 def marketing_performance(perf: DataFrame, conv: DataFrame) -> DataFrame:
     """The 26-column performance mart over raw performance and conversion rows.
 
-    Performance rows are hash-partitioned on campaign once; the funnel join on
-    (date, campaign_id) and the per-campaign rolling window both reuse that
-    partitioning, so the performance rows shuffle a single time.
+    Conversions are counted per campaign-day before they meet the performance rows.
     """
-    perf = perf.repartition("campaign_id")
-    funnel = daily_funnel(conv).repartition("campaign_id")
-    df = attribute_last_touch(perf, funnel)
+    df = attribute_last_touch(perf, daily_funnel(conv))
     df = df.withColumn("is_paid_channel", L.is_paid(F.col("channel")))
     df = reconcile_spend(df)
     df = engagement_metrics(df)

@@ -47,9 +47,14 @@ class Fitted:
     holdout: DataFrame
 
 
+def stored_performance(raw: RawTables, store: TableStore) -> DataFrame:
+    """The performance mart, computed once and read back; the features below read it several times."""
+    return store.read("training_performance", store.write(P.marketing_performance(raw.perf, raw.conv), "training_performance"))
+
+
 def training_sets(spark: SparkSession, raw: RawTables, store: TableStore) -> dict[str, DataFrame]:
     """Build both training sets from the marts and store them; returns the stored frames."""
-    fact = P.marketing_performance(raw.perf, raw.conv)
+    fact = stored_performance(raw, store)
     mmm = MX.mmm_features(fact)
     out = {}
     for spec, df in ((REVENUE, M.revenue_training_set(mmm)), (CAC, M.cac_training_set(fact, mmm))):
@@ -59,7 +64,7 @@ def training_sets(spark: SparkSession, raw: RawTables, store: TableStore) -> dic
 
 
 def training_set(spark: SparkSession, raw: RawTables, store: TableStore, spec: ModelSpec) -> DataFrame:
-    fact = P.marketing_performance(raw.perf, raw.conv)
+    fact = stored_performance(raw, store)
     mmm = MX.mmm_features(fact)
     df = M.revenue_training_set(mmm) if spec is REVENUE else M.cac_training_set(fact, mmm)
     version = store.write(df, f"{spec.name}_training")
@@ -67,8 +72,8 @@ def training_set(spark: SparkSession, raw: RawTables, store: TableStore, spec: M
 
 
 def fit(spec: ModelSpec, rows: DataFrame, eval_fraction: float = 0.2) -> Fitted:
-    rows = M.complete_rows(rows, spec.features, spec.label)
-    train, holdout = M.split_rows(rows, spec.order_col, eval_fraction)
+    """Split by time first, then leave out rows with NULLs, so that missing features don't move the cut."""
+    train, holdout = (M.complete_rows(part, spec.features, spec.label) for part in M.split_rows(rows, spec.order_col, eval_fraction))
     return Fitted(M.fit_ols(train, spec.features, spec.label), train, holdout)
 
 
@@ -79,8 +84,9 @@ def save_model(spark: SparkSession, store: TableStore, spec: ModelSpec, model: M
     return store.write(spark.createDataFrame(rows, MODEL_SCHEMA).coalesce(1), spec.name)
 
 
-def load_model(store: TableStore, spec: ModelSpec) -> M.LinearModel:
-    rows = store.read(spec.name).collect()
+def load_model(store: TableStore, spec: ModelSpec, version: str | None = None) -> M.LinearModel:
+    """The model of one version, by default the latest."""
+    rows = store.read(spec.name, version).collect()
     coefs = [(r["term"], r["coefficient"]) for r in rows]
     means = {r["term"]: r["train_mean"] for r in rows if r["term"] != "intercept"}
     n_train = rows[0]["n_train"] if rows else 0
@@ -112,9 +118,8 @@ def score_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore.default(spark)
     raw = RawTables(spark, source_dir)
     sets = training_sets(spark, raw, store)
-    for spec in (REVENUE, CAC):
-        save_model(spark, store, spec, fit(spec, sets[spec.name]).model)
-    return M.score_spend_plan(raw.plan, load_model(store, REVENUE), load_model(store, CAC))
+    models = [load_model(store, spec, save_model(spark, store, spec, fit(spec, sets[spec.name]).model)) for spec in (REVENUE, CAC)]
+    return M.score_spend_plan(raw.plan, *models)
 
 
 def train_revenue_model(spark, source_dir):

@@ -54,14 +54,20 @@ def _builders(raw: RawTables, store: TableStore, versions: dict[str, str]):
     }
 
 
-def refresh_marts(spark: SparkSession, raw: RawTables, store: TableStore, run_id: str | None = None) -> DataFrame:
-    """Write the five tables in order (skipping ones this run already committed); return read-back counts."""
+def write_marts(raw: RawTables, store: TableStore, run_id: str | None = None) -> dict[str, str]:
+    """Write the five tables in order (skipping ones this run already committed); return their versions."""
     run_id = run_id or new_version()
     versions: dict[str, str] = {}
     builders = _builders(raw, store, versions)
     for name in REFRESH_ORDER:
         committed = store.latest(name, tag=run_id)
         versions[name] = committed or store.write(builders[name](), name, tag=run_id)
+    return versions
+
+
+def refresh_marts(spark: SparkSession, raw: RawTables, store: TableStore, run_id: str | None = None) -> DataFrame:
+    """Write the marts and return their row counts, read back."""
+    versions = write_marts(raw, store, run_id)
     counts = [(name, store.read(name, versions[name]).count()) for name in REFRESH_ORDER]
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
@@ -70,15 +76,15 @@ def _duplicates(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).count().filter(F.col("count") > 1).agg(F.count(F.lit(1)).alias("n"))
 
 
-def mart_checks(spark: SparkSession, raw: RawTables, store: TableStore, fail: bool = True) -> DataFrame:
-    """Check the stored marts against their laws; raise ``MartCheckFailed`` if any fails."""
+def mart_checks(spark: SparkSession, raw: RawTables, store: TableStore, versions: dict[str, str], fail: bool = True) -> DataFrame:
+    """Check the given versions of the marts against their laws; raise ``MartCheckFailed`` if any fails."""
     checks = [
-        ("mart_rows", store.read(PERFORMANCE).agg(F.count(F.lit(1)).alias("n"))),
+        ("mart_rows", store.read(PERFORMANCE, versions[PERFORMANCE]).agg(F.count(F.lit(1)).alias("n"))),
         ("raw_rows", raw.perf.agg(F.count(F.lit(1)).alias("n"))),
-        ("dimension_unique", _duplicates(store.read(DIMENSION), ["campaign_id"])),
-        ("pacing_unique", _duplicates(store.read(PACING), ["date", "campaign_id", "channel"])),
-        ("mix_unique", _duplicates(store.read(MIX), ["date"])),
-        ("age0_retention", store.read(COHORTS).filter(
+        ("dimension_unique", _duplicates(store.read(DIMENSION, versions[DIMENSION]), ["campaign_id"])),
+        ("pacing_unique", _duplicates(store.read(PACING, versions[PACING]), ["date", "campaign_id", "channel"])),
+        ("mix_unique", _duplicates(store.read(MIX, versions[MIX]), ["date"])),
+        ("age0_retention", store.read(COHORTS, versions[COHORTS]).filter(
             (F.col("cohort_age_month") == 0) & F.col("retention_rate_pct").isNotNull()
             & (F.col("retention_rate_pct") != 100.0)).agg(F.count(F.lit(1)).alias("n"))),
     ]
@@ -103,5 +109,4 @@ def refresh_marts_job(spark, source_dir):
 def mart_checks_job(spark, source_dir):
     raw = RawTables(spark, source_dir)
     store = TableStore.default(spark)
-    refresh_marts(spark, raw, store)
-    return mart_checks(spark, raw, store)
+    return mart_checks(spark, raw, store, write_marts(raw, store))

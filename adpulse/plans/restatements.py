@@ -2,9 +2,10 @@
 
 A load is the set of raw rows whose ``loaded_at`` falls in one period (a
 calendar quarter by default, in UTC). Each load is one distributed Spark job;
-the loop runs over load periods, never over rows. After a load is merged the
-new table version is committed with the load's id as its tag, so a stopped run
-resumes after the last committed load, and replaying a load changes nothing.
+the loop runs over load periods, never over rows. Each committed version is tagged
+with the last loaded_at that it holds. The next run starts from that instant,
+inclusive, since merging a row twice changes nothing; it builds the table anew if
+the rows before that instant have changed.
 """
 
 from __future__ import annotations
@@ -28,30 +29,44 @@ def load_period(ts: F.Column, period: str = "quarter") -> F.Column:
     return F.trunc(utc_date(ts), period)
 
 
-def load_ids(*frames: DataFrame, period: str = "quarter", until: dt.datetime | None = None) -> list[dt.date]:
-    """Distinct load periods present in the frames (bounded by the calendar), in order."""
-    ids: set[dt.date] = set()
+def loads(*frames: DataFrame, period: str, since: int | None, until: int | None) -> list[tuple[int, int]]:
+    """First and last loaded_at (in microseconds) of each load between two instants, both inclusive, in order."""
+    found: dict[dt.date, tuple[int, int]] = {}
+    at = F.unix_micros("loaded_at")
     for df in frames:
-        if until is not None:
-            df = df.filter(F.col("loaded_at") <= F.lit(until))
-        ids |= {r[0] for r in df.select(load_period(F.col("loaded_at"), period)).distinct().collect() if r[0] is not None}
-    return sorted(ids)
+        for p, low, high in between(df, since, until).groupBy(load_period(F.col("loaded_at"), period)).agg(F.min(at), F.max(at)).collect():
+            if p is not None:
+                known = found.get(p, (low, high))
+                found[p] = (min(low, known[0]), max(high, known[1]))
+    return [found[p] for p in sorted(found)]
 
 
-def in_load(df: DataFrame, load: dt.date, period: str, until: dt.datetime | None = None) -> DataFrame:
-    cond = load_period(F.col("loaded_at"), period) == F.lit(load)
-    if until is not None:
-        cond = cond & (F.col("loaded_at") <= F.lit(until))
-    return df.filter(cond)
+def between(df: DataFrame, since: int | None, until: int | None) -> DataFrame:
+    """Rows loaded between two instants (microseconds, inclusive); plain ranges, which reach the scan."""
+    if since is not None:
+        df = df.filter(F.col("loaded_at") >= F.timestamp_micros(F.lit(since)))
+    return df if until is None else df.filter(F.col("loaded_at") <= F.timestamp_micros(F.lit(until)))
 
 
-def _tag(load: dt.date) -> str:
-    return f"load={load.isoformat()}"
+def digest(frames: list[DataFrame], until: int) -> str:
+    """Identifies the rows loaded up to an instant, so that changed history is noticed."""
+    rows = [between(df, None, until).agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for df in frames]
+    return "/".join(f"{n}:{h}" for n, h in rows)
 
 
-def _done(store: TableStore, name: str) -> dt.date | None:
-    tags = [t for t in store.tags(name) if t.startswith("load=")]
-    return max(dt.date.fromisoformat(t[5:]) for t in tags) if tags else None
+def progress(store: TableStore, name: str, frames: list[DataFrame], until: int | None) -> int | None:
+    """The last processed loaded_at of a table; None if it must be built anew.
+
+    That is so when there is no table yet, when it is already past ``until``, or when
+    the rows that it was built from have changed.
+    """
+    version = store.latest(name)
+    tag = store.tag(name, version) if version else None
+    if not tag:
+        return None
+    upto, seen = tag.split("|")
+    stale = until is not None and int(upto) > until
+    return None if stale or digest(frames, int(upto)) != seen else int(upto)
 
 
 def latest_version_key() -> F.Column:
@@ -76,14 +91,13 @@ def merge_restatements(current: DataFrame | None, load: DataFrame) -> DataFrame:
 
 def upsert_restatements(spark: SparkSession, perf: DataFrame, store: TableStore, name: str,
                         period: str = "quarter") -> DataFrame:
-    """Merge every load of ``perf`` into table ``name``, resuming after the last committed load."""
-    done = _done(store, name)
-    for load in load_ids(perf, period=period):
-        if done is not None and load <= done:
-            continue
-        current = store.read(name) if store.exists(name) else None
-        store.write(merge_restatements(current, in_load(perf, load, period)), name, tag=_tag(load))
-    return store.read(name) if store.exists(name) else merge_restatements(None, perf.filter(F.lit(False)))
+    """Merge every load of ``perf`` into table ``name``, resuming from the last processed loaded_at."""
+    since = progress(store, name, [perf], None)
+    version = store.latest(name) if since is not None else None
+    for low, high in loads(perf, period=period, since=since, until=None):
+        current = store.read(name, version) if version else None
+        version = store.write(merge_restatements(current, between(perf, low, high)), name, tag=f"{high}|{digest([perf], high)}")
+    return store.read(name, version) if version else merge_restatements(None, perf.filter(F.lit(False)))
 
 
 def refresh_incrementally(spark: SparkSession, perf: DataFrame, conv: DataFrame, store: TableStore, name: str,
@@ -95,28 +109,21 @@ def refresh_incrementally(spark: SparkSession, perf: DataFrame, conv: DataFrame,
     may shift anywhere after a late row), and replace those campaigns' rows in the
     mart; other campaigns' rows are carried over unchanged.
     """
-    if until is None:
-        until = max(x for x in (perf.agg(F.max("loaded_at")).first()[0], conv.agg(F.max("loaded_at")).first()[0])
-                    if x is not None)
-    done = _done(store, name)
-    for load in load_ids(perf, conv, period=period, until=until):
-        if done is not None and load <= done:
-            continue
-        upto = F.lit(load)
-        seen_perf = perf.filter((load_period(F.col("loaded_at"), period) <= upto) & (F.col("loaded_at") <= F.lit(until)))
-        seen_conv = conv.filter((load_period(F.col("loaded_at"), period) <= upto) & (F.col("loaded_at") <= F.lit(until)))
-        touched = (
-            in_load(perf, load, period, until).select("campaign_id")
-            .unionByName(in_load(conv, load, period, until).select("campaign_id"))
-            .filter(F.col("campaign_id").isNotNull()).distinct()
-        )
-        fresh = P.marketing_performance(seen_perf.join(touched, "campaign_id", "left_semi"),
-                                        seen_conv.join(touched, "campaign_id", "left_semi"))
-        if store.exists(name):
-            kept = store.read(name).join(touched, "campaign_id", "left_anti")
+    last = None if until is None else perf.sparkSession.range(1).select(F.unix_micros(F.lit(until).cast("timestamp"))).first()[0]
+    since = progress(store, name, [perf, conv], last)
+    version = store.latest(name) if since is not None else None
+    for low, high in loads(perf, conv, period=period, since=since, until=last):
+        seen_perf, seen_conv = between(perf, None, high), between(conv, None, high)
+        touched = between(perf, low, high).select("campaign_id").unionByName(between(conv, low, high).select("campaign_id"))
+        touched = touched.filter(F.col("campaign_id").isNotNull()).distinct()
+        if version is None:
+            fresh = P.marketing_performance(seen_perf, seen_conv)
+        else:
+            fresh = P.marketing_performance(seen_perf.join(touched, "campaign_id", "left_semi"), seen_conv.join(touched, "campaign_id", "left_semi"))
+            kept = store.read(name, version).join(touched, "campaign_id", "left_anti")
             fresh = kept.select(*P.PERFORMANCE_COLUMNS).unionByName(fresh.select(*P.PERFORMANCE_COLUMNS))
-        store.write(fresh, name, tag=_tag(load))
-    return store.read(name)
+        version = store.write(fresh, name, tag=f"{high}|{digest([perf, conv], high)}")
+    return store.read(name, version) if version else P.marketing_performance(perf.filter(F.lit(False)), conv.filter(F.lit(False)))
 
 
 def _scoped(prefix: str, *parts: str) -> str:

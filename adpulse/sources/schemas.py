@@ -54,12 +54,27 @@ SPEND_PLAN = _schema(
     ("planned_impressions", T.LongType()),
 )
 
+USER_ACCOUNTS = _schema(
+    ("user_id", T.StringType()),
+    ("account_id", T.LongType()),
+)
+
+EVENT_MILESTONES = _schema(
+    ("campaign_id", T.LongType()),
+    ("budget_month", T.DateType()),
+    ("milestone", T.StringType()),
+    ("due_date", T.DateType()),
+    ("planned_budget_share", T.DoubleType()),
+)
+
 RAW_TABLES: dict[str, T.StructType] = {
     "marketing_perf_raw": MARKETING_PERF_RAW,
     "conversion_raw": CONVERSION_RAW,
     "crm_events_raw": CRM_EVENTS_RAW,
     "campaign_budgets_dim": CAMPAIGN_BUDGETS_DIM,
     "spend_plan": SPEND_PLAN,
+    "user_accounts": USER_ACCOUNTS,
+    "event_milestones": EVENT_MILESTONES,
 }
 
 

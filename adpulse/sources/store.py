@@ -1,8 +1,8 @@
 """Versioned Parquet tables with atomic replacement.
 
-``write`` stores each new version of a table in its own folder and then
-appends one row to the table's commit log. The append is a Spark job commit,
-so a version becomes visible all at once, and a reader that resolves the
+``write`` stores each new version of a table in its own folder and then adds
+one row to the table's commit log, also in a folder of its own, so writers of
+one table never touch each other's files. A version becomes visible all at once, and a reader that resolves the
 latest committed version never sees a half-written table. A stopped writer
 leaves at most an uncommitted folder that no reader looks at. Old versions
 stay readable (the log keeps them) until an operator prunes them.
@@ -66,9 +66,9 @@ class TableStore:
 
     def commits(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(name))
+            return self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", True).parquet(self._log_path(name))
         except Exception as exc:  # the log does not exist yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if "PATH_NOT_FOUND" in str(exc):
                 return None
             raise
 
@@ -81,11 +81,9 @@ class TableStore:
         row = log.agg(F.max("version").alias("v")).first()
         return row["v"] if row else None
 
-    def tags(self, name: str) -> set[str]:
-        log = self.commits(name)
-        if log is None:
-            return set()
-        return {r["tag"] for r in log.select("tag").distinct().collect() if r["tag"] is not None}
+    def tag(self, name: str, version: str) -> str | None:
+        """The tag that a version was written with."""
+        return self.commits(name).filter(F.col("version") == version).first()["tag"]
 
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
@@ -98,7 +96,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(name, version))
         entry = self.spark.createDataFrame([(version, tag, time.time_ns())], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
+        entry.coalesce(1).write.parquet(posixpath.join(self._log_path(name), f"commit-{version}"))
         return version
 
     def read(self, name: str, version: str | None = None) -> DataFrame:

@@ -46,8 +46,17 @@ def test_hill_laws(spark):
     assert values == sorted(values) and all(0.0 <= v < 1.0 for v in values)
 
 
-def test_milestone_targets_end_at_budget(spark, odd):
-    out = jobs.events_milestone_pacing(spark, odd)
-    last = out.filter(F.col("milestone") == F.col("milestones_in_month"))
-    assert last.filter(F.abs(F.col("milestone_target_spend") - F.col("monthly_allocated_budget")) > 0.011).count() == 0
-    assert out.filter(F.col("milestone") > F.col("milestones_in_month")).count() == 0
+def test_milestones_compare_spend_up_to_their_due_date(spark):
+    day = lambda d: dt.date(2025, 3, d)
+    perf = spark.createDataFrame([(day(5), 7, "Events", 400.0), (day(20), 7, "Events", 900.0), (day(5), 7, "Email", 50.0)], "date date, campaign_id long, channel string, spend double")
+    budgets = spark.createDataFrame([(day(1), 7, "Events", 1000.0), (day(1), 8, "Events", 200.0)], "budget_month date, campaign_id long, channel string, monthly_allocated_budget double")
+    plan = [(7, day(1), "Build", day(10), 0.4), (7, day(1), "Wrap-up", day(31), 1.0), (8, day(1), "Build", day(9), 0.5), (9, day(1), "Build", day(9), 0.5)]
+    milestones = spark.createDataFrame(plan, "campaign_id long, budget_month date, milestone string, due_date date, planned_budget_share double")
+    out = {(r.campaign_id, r.milestone): r for r in PC.events_milestone_pacing(perf, budgets, milestones).collect()}
+    got = {k: (r.milestone_target_spend, r.cumulative_event_spend, r.milestone_status) for k, r in out.items()}
+    assert got == {
+        (7, "Build"): (400.0, 400.0, "ON TRACK (Milestone)"),
+        (7, "Wrap-up"): (1000.0, 1300.0, "ON TRACK (Milestone)"),
+        (8, "Build"): (100.0, 0.0, PC.UNDERPACING),
+        (9, "Build"): (0.0, 0.0, "ON TRACK (Milestone)"),
+    }

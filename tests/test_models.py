@@ -61,3 +61,15 @@ def test_plan_features_adstock_per_plan(spark):
     assert rows[(1, dt.date(2026, 5, 22))].adstock_spend_linkedin == 70.0
     assert rows[(2, dt.date(2026, 5, 21))].adstock_spend_linkedin == 0.0
     assert rows[(1, dt.date(2026, 5, 21))].spend_email == 0.0
+
+
+def test_units_of_measure_do_not_change_the_fit(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(200, 2)) * [3.0, 2.0] + [50.0, 6.0]
+    y = x @ [2.0, -5.0] + rng.normal(size=200)
+    fits = []
+    for unit in (1.0, 1e9):
+        rows = [(float(a * unit), float(b), float(v)) for (a, b), v in zip(x, y)]
+        fits.append(M.fit_ols(spark.createDataFrame(rows, "a double, b double, y double"), ["a", "b"], "y"))
+    assert np.isclose(fits[0].coefficients["a"], fits[1].coefficients["a"] * 1e9, rtol=1e-6)
+    assert np.isclose(fits[0].coefficients["b"], fits[1].coefficients["b"], rtol=1e-6)

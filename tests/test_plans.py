@@ -1,4 +1,4 @@
-"""Plan shape: no Python evaluation, pushed filters, one shuffle of performance rows."""
+"""Plan shape: no Python evaluation, pushed filters, no needless shuffles."""
 
 import contextlib
 import io
@@ -25,11 +25,15 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(conversion_date)]" in _plan(df)
 
 
-def test_performance_rows_shuffle_once(spark, sf0001):
+def test_performance_mart_has_three_exchanges(spark, sf0001):
     from adpulse.operators.performance import marketing_performance
     from adpulse.sources.raw import RawTables
 
     raw = RawTables(spark, sf0001)
-    plan = _plan(marketing_performance(raw.perf, raw.conv), "simple")
-    assert plan.count("marketing_perf_raw.parquet") == 1
-    assert "hashpartitioning(campaign_id" in plan
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(marketing_performance(raw.perf, raw.conv), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 3  # counting the funnel, joining it, and the rolling window
