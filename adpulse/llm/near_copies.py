@@ -101,19 +101,26 @@ def near_copies(docs: DataFrame) -> DataFrame:
     nodes = materialize(nodes.join(first, "prefix_key").select("group", "node", "set_sum", "set_xor"), "shingle-sets")
     kept = signed.join(nodes.select("group").distinct(), F.col("doc_id") == F.col("group"), "left_semi")
     groups = materialize(kept.select(F.col("doc_id").alias("group"), F.col("n").cast("int").alias("n"), "prefix"), "groups")
+    # Most shingles stand in one group only and are left behind here, before anything else is shuffled.
     postings = groups.select("group", "n", F.posexplode("prefix").alias("place", "shingle"))
+    several = postings.groupBy("shingle").count().filter("count > 1").select("shingle")
+    postings = materialize(postings.join(several, "shingle").select("group", "n", "place", "shingle"), "shared-shingles")
 
-    earliest = postings.groupBy("shingle").agg(F.min(F.struct("place", "group", "n")).alias("hub"), F.count("*").alias("groups"))
-    earliest = earliest.filter("groups > 1").select("shingle", F.col("hub.group").alias("b"), F.col("hub.n").alias("n_b"))
+    earliest = postings.groupBy("shingle").agg(F.min(F.struct("place", "group", "n")).alias("hub"))
+    earliest = earliest.select("shingle", F.col("hub.group").alias("b"), F.col("hub.n").alias("n_b"))
     paired = postings.join(earliest, "shingle").filter((5 * F.least("n", "n_b") >= 4 * F.greatest("n", "n_b")) & (F.col("b") != F.col("group")))
     to_hub = paired.select("group", "b").distinct().join(nodes, "group").select(F.col("node").alias("a"), "b")
     inside = nodes.filter("node <> group").select(F.col("node").alias("a"), F.col("group").alias("b"))
     links = materialize(similar_pairs(materialize(to_hub.union(inside).distinct(), "hub-pairs"), docs), "hub-links")
     found = connected_components(links)
 
-    # What is left: groups, split by component, that share a shingle and are still apart.
+    # What is left: groups, split by component, that share a shingle and are still apart. The parts of one group share its
+    # whole prefix, so its first shingle is enough to pair them.
     placed = nodes.join(found, "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
-    spread = postings.join(placed.select("group", "component").distinct(), "group")
+    parts = placed.select("group", "component").distinct()
+    split = groups.join(parts.groupBy("group").count().filter("count > 1"), "group")
+    firsts = split.select("group", "n", F.lit(0).alias("place"), F.col("prefix")[0].alias("shingle"))
+    spread = postings.union(firsts).distinct().join(parts, "group")
     mixed = spread.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     apart = materialize(spread.join(mixed.select("shingle"), "shingle"), "apart")
     a, b = (apart.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in apart.columns if c != "shingle")) for side in "ab")

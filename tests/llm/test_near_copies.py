@@ -60,3 +60,13 @@ def test_components_equal_a_brute_force_join(documents):
 def test_empty_table_and_repeated_rows(documents):
     assert near_copies(documents([])).collect() == []
     assert [tuple(r) for r in near_copies(documents([(1, "a b", None), (1, "a b", None)])).collect()] == [(1, 1, 1)] * 2
+
+
+def test_links_within_a_group_that_its_first_member_is_not_part_of(documents):
+    rare, start = " ".join(f"r{i}" for i in range(20)), "s0 s1 s2 s3 "
+    x, y = (start + " ".join(f"{c}{i}" for i in range(36)) for c in "xy")
+    near_y = y[: y.rindex(" ")] + " z"
+    frequent = [(100 + i, text, None) for i, text in enumerate([x, y, near_y] * 6)]
+    rows = [(i, f"{rare} {text}", None) for i, text in enumerate([x, y, near_y])]
+    got = {r.doc_id: r.component_id for r in near_copies(documents(rows + frequent)).collect()}
+    assert [got[0], got[1], got[2]] == [0, 1, 1]
