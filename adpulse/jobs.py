@@ -251,6 +251,11 @@ def channel_win_rate(spark, source_dir):
     return C.channel_win_rate(raw.conv, S.campaign_dimension(raw.perf))
 
 
+def channel_ltv_as_acquired(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    return C.channel_ltv_as_acquired(raw.conv, H.campaign_history(raw.perf))
+
+
 # Customers
 
 def latest_customer_status(spark, source_dir):
@@ -261,6 +266,10 @@ def mrr_by_status_month(spark, source_dir):
     return CU.mrr_by_status_month(_raw(spark, source_dir).crm)
 
 
+def mrr_movements(spark, source_dir):
+    return CU.mrr_movements(_raw(spark, source_dir).crm)
+
+
 def customer_health_by_channel(spark, source_dir):
     raw = _raw(spark, source_dir)
     return CU.customer_health_by_channel(CU.latest_customer_status(raw.crm), C.user_acquisition(raw.conv),

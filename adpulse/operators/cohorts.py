@@ -189,16 +189,58 @@ def time_to_close(conv: DataFrame) -> DataFrame:
 
 
 def channel_win_rate(conv: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Share of acquired users reaching Closed Won per acquiring channel and cohort month."""
-    users = user_summary(conv)
+    """Share of acquired users reaching Closed Won per acquiring channel and cohort month.
+
+    Users are counted per campaign before the channel is looked up, so a large campaign joins as a few rows.
+    """
+    counts = user_summary(conv).groupBy(*COHORT_KEYS).agg(
+        F.count(F.lit(1)).alias("acquired_users"),
+        F.count("first_win_date").alias("won_users"),
+        F.sum("won_revenue_exact").alias("won_revenue_exact"),
+    )
     dim = campaigns.select(F.col("campaign_id").alias("acquisition_campaign_id"), F.col("channel").alias("acquisition_channel"))
-    users = users.join(dim, "acquisition_campaign_id", "left")
-    out = users.groupBy("acquisition_channel", "acquisition_cohort_month").agg(
-        F.count(F.lit(1)).cast("bigint").alias("acquired_users"),
-        F.count("first_win_date").cast("bigint").alias("won_users"),
+    out = counts.join(dim, "acquisition_campaign_id", "left").groupBy("acquisition_channel", "acquisition_cohort_month").agg(
+        F.sum("acquired_users").cast("bigint").alias("acquired_users"),
+        F.sum("won_users").cast("bigint").alias("won_users"),
         F.coalesce(F.sum("won_revenue_exact"), F.lit(0).cast("decimal(38,2)")).cast("double").alias("won_revenue"),
     )
     return out.select(
         "acquisition_channel", "acquisition_cohort_month", "acquired_users", "won_users",
         r2(ratio("won_users", "acquired_users") * 100).alias("win_rate_pct"), "won_revenue",
     )
+
+
+def channel_when_acquired(acq: DataFrame, history: DataFrame) -> DataFrame:
+    """Adds acquisition_channel: the acquiring campaign's latest known channel, normalised, on the acquisition date."""
+    days = acq.select("acquisition_campaign_id", "acquisition_date").distinct()
+    labels = history.filter(F.col("channel").isNotNull()).select(
+        F.col("campaign_id").alias("acquisition_campaign_id"), "version", "channel", "valid_from")
+    known = days.join(labels, "acquisition_campaign_id").filter(F.col("valid_from") <= F.col("acquisition_date"))
+    known = known.groupBy("acquisition_campaign_id", "acquisition_date").agg(F.max_by("channel", "version").alias("channel"))
+    found = acq.join(known, ["acquisition_campaign_id", "acquisition_date"], "left")
+    return found.withColumn("acquisition_channel", L.normalize_label(F.col("channel"))).drop("channel")
+
+
+def channel_ltv_as_acquired(conv: DataFrame, history: DataFrame) -> DataFrame:
+    """Retention and lifetime value by cohort month and the channel that the campaign had when it acquired the user.
+
+    Later relabelling of a campaign moves no user. An unknown channel is a cohort of its own. Every user is active at age
+    0, so the active users of that age are the cohort's size.
+    """
+    acq = channel_when_acquired(user_acquisition(conv), history)
+    # The cohort functions group by month and one more key; here that key is the channel.
+    by_channel = acq.withColumn("acquisition_campaign_id", F.col("acquisition_channel"))
+    activity = cohort_activity(cohort_lifecycle(conv, by_channel))
+    size = F.max(F.when(F.col("cohort_age_month") == 0, F.col("active_users_in_period"))).over(Window.partitionBy(*COHORT_KEYS))
+    df = cohort_ltv(activity.withColumn("total_cohort_users", size))
+    return df.select(
+        "acquisition_cohort_month",
+        F.col("acquisition_campaign_id").alias("acquisition_channel"),
+        "cohort_age_month",
+        "total_cohort_users",
+        F.col("active_users_in_period").alias("active_users"),
+        r2(ratio("active_users_in_period", "total_cohort_users") * 100).alias("retention_rate_pct"),
+        F.col("gross_period_revenue").alias("period_revenue"),
+        F.col("cumulative_per_user_ltv").alias("cumulative_ltv"),
+        F.col("cumulative_closed_won_ltv_per_user").alias("cumulative_closed_won_ltv"),
+    )

@@ -95,15 +95,53 @@ def mrr_by_status_month(crm: DataFrame) -> DataFrame:
     )
 
 
+def mrr_movements(crm: DataFrame) -> DataFrame:
+    """Each month's change in recurring revenue by cause, and net revenue retention.
+
+    Only a user's months with changes are compared, each with the one before, so a window holds at most one row per
+    calendar month. Totals then run over the months, which the calendar bounds as well.
+    """
+    changes = identified_changes(crm).withColumn("month", month_start(F.col("status_change_date")))
+    last = changes.groupBy("user_id", "month").agg(F.max(latest_key()).alias("last"))
+    closing = last.select("user_id", "month", F.greatest(F.coalesce("last.mrr", F.lit(0)), F.lit(0)).cast("bigint").alias("mrr"))
+    per_user = Window.partitionBy("user_id").orderBy("month")
+    before = F.lag("mrr", 1, 0).over(per_user)
+    peak = F.coalesce(F.max("mrr").over(per_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    moves = closing.select("month", "mrr", before.alias("before"), peak.alias("peak"))
+    moves = moves.withColumn("change", F.col("mrr") - F.col("before"))
+    started, paid = (F.col("before") == 0) & (F.col("mrr") > 0), F.col("before") > 0
+    causes = {
+        "new_mrr": started & (F.col("peak") == 0),
+        "reactivated_mrr": started & (F.col("peak") > 0),
+        "expansion_mrr": paid & (F.col("change") > 0),
+        "contraction_mrr": paid & (F.col("change") < 0) & (F.col("mrr") > 0),
+        "churned_mrr": paid & (F.col("mrr") == 0),
+    }
+    monthly = moves.groupBy("month").agg(*(F.sum(F.when(c, F.col("change")).otherwise(0)).alias(n) for n, c in causes.items()))
+    months = monthly.agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    filled = months.join(monthly, "month", "left").fillna(0, list(causes))
+    net = sum((F.col(c) for c in causes), F.lit(0))
+    running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = filled.withColumn("closing_mrr", F.sum(net).over(running)).withColumn("opening_mrr", F.col("closing_mrr") - net)
+    kept = F.col("opening_mrr") + F.col("expansion_mrr") + F.col("contraction_mrr") + F.col("churned_mrr")
+    amounts = ["opening_mrr", *causes, "closing_mrr"]
+    return out.select("month", *(F.col(c).cast("bigint").alias(c) for c in amounts), r2(ratio(kept, "opening_mrr") * 100).alias("net_retention_pct"))
+
+
 def customer_health_by_channel(latest: DataFrame, acq: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Churn share and current MRR of CRM customers per acquiring channel (exact user match)."""
-    dim = campaigns.select(F.col("campaign_id").alias("acquisition_campaign_id"), F.col("channel").alias("acquisition_channel"))
+    """Churn share and current MRR of CRM customers per acquiring channel (exact user match).
+
+    Customers are counted per campaign before the channel is looked up, so a large campaign joins as one row.
+    """
     users = latest.join(acq.select("user_id", "acquisition_campaign_id"), "user_id", "inner")
-    users = users.join(dim, "acquisition_campaign_id", "left")
-    out = users.groupBy("acquisition_channel").agg(
-        F.count(F.lit(1)).cast("bigint").alias("crm_customers"),
-        F.count_if(F.col("customer_status") == L.CHURNED).cast("bigint").alias("churned"),
-        F.sum(F.coalesce(F.col("monthly_recurring_revenue"), F.lit(0))).cast("bigint").alias("current_mrr"),
+    counts = users.groupBy("acquisition_campaign_id").agg(
+        F.count(F.lit(1)).alias("crm_customers"),
+        F.count_if(F.col("customer_status") == L.CHURNED).alias("churned"),
+        F.sum(F.coalesce(F.col("monthly_recurring_revenue"), F.lit(0))).alias("current_mrr"),
+    )
+    dim = campaigns.select(F.col("campaign_id").alias("acquisition_campaign_id"), F.col("channel").alias("acquisition_channel"))
+    out = counts.join(dim, "acquisition_campaign_id", "left").groupBy("acquisition_channel").agg(
+        *(F.sum(c).cast("bigint").alias(c) for c in ("crm_customers", "churned", "current_mrr"))
     )
     return out.select(
         "acquisition_channel", "crm_customers", "churned",
