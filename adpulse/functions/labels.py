@@ -111,3 +111,8 @@ def trim_unicode(c: Column) -> Column:
 def normalize_label(c: Column) -> Column:
     """Trim Unicode white space at both ends and lower-case."""
     return F.lower(trim_unicode(c))
+
+
+def resolved_user_id(c: Column) -> Column:
+    """The person behind a spelling of a user id: without a tracking suffix from its first '?' on, and trimmed."""
+    return trim_unicode(F.regexp_replace(c, r"(?s)\?.*", ""))

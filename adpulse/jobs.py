@@ -19,6 +19,7 @@ from adpulse.operators import mix as MX
 from adpulse.operators import models as M
 from adpulse.operators import pacing as PC
 from adpulse.operators import performance as P
+from adpulse.operators import profiles as PR
 from adpulse.operators import quality as Q
 from adpulse.operators import reporting as R
 from adpulse.operators import staging as S
@@ -266,6 +267,12 @@ def mrr_by_status_month(spark, source_dir):
     return CU.mrr_by_status_month(_raw(spark, source_dir).crm)
 
 
+def customer_profiles(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    ids = _publish(spark, PR.user_id_map(raw.conv, raw.crm), "user_id_map")
+    return PR.customer_profiles(ids, A.dedupe_conversions(raw.conv), raw.crm, raw.user_accounts)
+
+
 def mrr_movements(spark, source_dir):
     return CU.mrr_movements(_raw(spark, source_dir).crm)
 

@@ -44,7 +44,7 @@ def _first_event_key():
 
 
 def user_summary(conv: DataFrame) -> DataFrame:
-    """One row per user: first event, first win date and won revenue (NULL as 0).
+    """One row per user: first event, first win date, wins and won revenue (NULL as 0).
 
     Every field is a partial aggregate, so a user holding a large share of the rows
     still sends one row per map task into the shuffle. Unused fields are pruned
@@ -54,6 +54,7 @@ def user_summary(conv: DataFrame) -> DataFrame:
     agg = identified_events(conv).groupBy("user_id").agg(
         F.min(_first_event_key()).alias("first"),
         F.min(F.when(won, F.col("conversion_date"))).alias("first_win_date"),
+        F.count_if(won).alias("closed_won_count"),
         F.sum(F.when(won, money(F.coalesce(F.col("revenue"), F.lit(0.0))))).alias("won_revenue_exact"),
     )
     return agg.select(
@@ -63,6 +64,7 @@ def user_summary(conv: DataFrame) -> DataFrame:
         F.col("first.campaign").alias("acquisition_campaign_id"),
         F.col("first.type").alias("acquisition_conversion_type"),
         "first_win_date",
+        "closed_won_count",
         "won_revenue_exact",
     )
 
