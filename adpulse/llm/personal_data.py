@@ -8,25 +8,42 @@ are found over all documents and drawn again. Everything runs on built-in Spark
 from __future__ import annotations
 
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.tables import materialize
 
-#: Kinds of entity in the order in which they are tried: the part that stays as it is, and the part that is replaced.
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа"
 MALE = "Mr|Sir|Herr|Monsieur|Señor|Sr|Г-н"
-KINDS = {
-    "email": ("", r"[A-Za-z0-9._%+\-]{1,64}@[A-Za-z0-9\-]{1,63}(?:\.[A-Za-z0-9\-]{1,63}){1,8}"),
-    "secret": (r"(?<![A-Za-z])(?i:password|passwd|secret|token|api[_\-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?", r"[A-Za-z0-9+/_\-]{8,256}"),
-    "access_key": (r"(?<![A-Za-z0-9])AKIA", r"[A-Z0-9]{16}(?![A-Za-z0-9])"),
-    "ip": ("", r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"),
-    "phone": (r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .\-]?)?", r"\([0-9]{2,4}\)[ .\-]?[0-9]{3,4}[ .\-]?[0-9]{3,4}(?![0-9])"),
-    "card": ("", r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ \-][0-9]{4}){3})(?![0-9A-Za-z])"),
-    "name": (rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? ", r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"),
-}
-ENTITY = "|".join(f"(?:{head}{body})" for head, body in KINDS.values())
+#: A secret ends at its closing quote or, without quotes, at white space or any quote. Fewer than four letters and digits are a
+#: mask or a line to fill in. Possessive repeats keep long secrets off the stack.
+SECRET = "|".join(
+    [rf"(?<={q})(?=(?:(?:[^{q}\\\r\n\p{{L}}\p{{N}}]|\\.)*+[\p{{L}}\p{{N}}]){{4}})(?:[^{q}\\\r\n]|\\.){{8,}}+(?={q}|\z)" for q in "\"'"]
+    + [r"(?=(?:[^\s\"'\p{L}\p{N}]*+[\p{L}\p{N}]){4})[^\s\"']{8,}+"]
+)
+#: Country codes of more than one digit, what may not stand before a number without one, and what may not follow it.
+COUNTRY = "2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2}"
+ALONE, ENDS = r"(?<![0-9A-Za-z+])(?<![0-9][.\-/])", r"(?![0-9A-Za-z]|[.\-/][0-9])"
+#: Kinds of entity in the order in which they are tried: the part that stays as it is, and the part that is replaced. Country
+#: codes and the 0 before an area code stay, so a phone number is the same with and without them.
+KINDS = [
+    ("email", "", r"[A-Za-z0-9._%+\-]{1,64}@[A-Za-z0-9\-]{1,63}(?:\.[A-Za-z0-9\-]{1,63}){1,8}"),
+    ("secret", r"(?<![A-Za-z])(?i:password|passwd|secret|token|api[_\-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?", f"(?:{SECRET})"),
+    ("access_key", r"(?<![A-Za-z0-9])AKIA", r"[A-Z0-9]{16}(?![A-Za-z0-9])"),
+    ("ip", "", r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"),
+    ("phone", r"(?<![0-9A-Za-z])\+[17][ .\-]?", r"\(?[2-9](?:[ .\-)]{0,2}[0-9]){9}(?![0-9])"),
+    ("phone", rf"(?<![0-9A-Za-z])\+(?:{COUNTRY})[ .\-/]?(?:\(0\) ?|\(?0)?", r"\(?[1-9](?:[ .\-/)]{0,2}[0-9]){5,11}(?![0-9])"),
+    ("phone", r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .\-]?)?(?:\(0(?=[0-9]))?", r"(?:(?<=\(0)[0-9]{1,3}|\([0-9]{2,4})\)[ .\-]?[0-9]{3,4}[ .\-]?[0-9]{3,4}(?![0-9])"),
+    ("phone", rf"{ALONE}(?:[18][ .\-])?", rf"(?:[2-9][0-9]{{2}}[ .\-/][2-9][0-9]{{2}}[ .\-][0-9]{{4}}|(?:\([2-9][0-9]{{2}}\) ?|[2-9][0-9]{{2}}[ .\-])[0-9]{{3}}(?:[ .\-][0-9]{{2}}){{2}}){ENDS}"),
+    ("phone", f"{ALONE}0", rf"[1-9](?:[0-9]{{0,3}}[ .\-/](?:[0-9]{{5,8}}|[0-9]{{3,4}}[ .\-][0-9]{{3,4}})|(?:[ .\-][0-9]{{2}}){{4}}|[0-9]{{1,3}}[ .\-/][0-9]{{2,3}}(?:[ .\-][0-9]{{2,3}}){{2,3}}){ENDS}"),
+    ("card", "", r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ \-][0-9]{4}){3})(?![0-9A-Za-z])"),
+    ("name", rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? ", r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"),
+]
+ENTITY = "|".join(f"(?:{head}{body})" for _, head, body in KINDS)
+#: Symbols that are drawn anew in secrets; others are separators, which belong to the format.
+SYMBOLS = "!#$%&*?@^~"
 
 #: Given names by script and gender, and syllables of surnames by script.
 GIVEN = {
@@ -44,12 +61,14 @@ def _any(kind: Column, options: dict[str, Column]) -> Column:
 
 def describe(surface: Column) -> list[Column]:
     """kind, head (what stays), body (what goes) and normal (equal for all spellings of an entity) of a mention."""
-    kind = reduce(lambda c, x: c.when(surface.rlike(f"^(?:{x[1][0]}{x[1][1]})$"), x[0]), KINDS.items(), F.when(F.lit(False), F.lit("")))
-    head = _any(F.col("kind"), {k: F.regexp_extract(surface, f"^({h})", 1) if h else F.lit("") for k, (h, _) in KINDS.items()})
+    first = lambda value: reduce(lambda c, x: c.when(surface.rlike(f"^(?:{x[1]}{x[2]})$"), value(*x)), KINDS, F.when(F.lit(False), F.lit(""))).otherwise("")
+    kind = first(lambda kind, head, body: F.lit(kind))
+    head = first(lambda kind, head, body: F.regexp_extract(surface, f"^({head}){body}$", 1) if head else F.lit(""))
     body = F.expr("substring(surface, length(head) + 1)")
     digits = F.regexp_replace("body", "[^0-9]", "")
     woman = F.when(F.col("head").rlike(f"^(?:{FEMALE})"), "f").otherwise("m")
-    normal = F.when(F.col("kind").isin("phone", "card"), digits).when(F.col("kind") == "name", F.concat_ws(" ", woman, F.lower("body"))).otherwise(F.lower("body"))
+    secret = F.rtrim(F.translate("body", ascii_uppercase, ascii_lowercase), F.lit(".,;:)]}>"))
+    normal = F.when(F.col("kind").isin("phone", "card"), digits).when(F.col("kind") == "secret", secret).when(F.col("kind") == "name", F.concat_ws(" ", woman, F.lower("body"))).otherwise(F.lower("body"))
     return [kind.alias("kind"), head.alias("head"), body.alias("body"), normal.alias("normal")]
 
 
@@ -69,10 +88,18 @@ def surrogate(key: str, attempt: int) -> Column:
     kind, normal = F.col("kind"), F.col("normal")
     draw = lambda what: F.concat(*(F.sha2(F.concat_ws("|", F.lit(key), kind, what, F.lit(attempt), F.lit(i)), 512) for i in range(2)))
     stream = draw(normal)
-    letters = F.when(normal.rlike("^[0-9a-f]+$"), 6).otherwise(26)
-    byte = lambda i: _byte(stream, i % 128)
-    other = lambda c, i: F.when(c.between("0", "9"), (byte(i) % 10).cast("string")).when(c.between("a", "z"), F.char(97 + byte(i) % letters)).otherwise(c)
-    typed = F.array_join(F.transform(F.split(normal, ""), other), "")
+    letters = F.when(normal.rlike("^[0-9a-f]+$"), "6").otherwise("26")
+    byte = lambda s, i: _byte(s, i % 128)
+    symbol = lambda s, i: F.substring(F.lit(SYMBOLS), byte(s[0], i) % len(SYMBOLS) + 1, F.lit(1))
+    secret = lambda c: (kind == "secret") & (c.rlike(r"\p{L}") | F.lit(SYMBOLS).contains(c))
+    other = lambda s, c, i: (
+        F.when(c.between("0", "9"), (byte(s[0], i) % 10).cast("string"))
+        .when(c.between("a", "z"), F.char(97 + byte(s[0], i) % s[1].cast("int")))
+        .when(secret(c), F.when(c.rlike(r"\p{L}"), F.char(97 + byte(s[0], i) % 26)).otherwise(symbol(s, i)))
+        .otherwise(c)
+    )
+    # An element, not an expression, so that the stream is drawn once and not for each character.
+    typed = F.transform(F.array(F.array(stream, letters)), lambda s: F.array_join(F.transform(F.split(normal, ""), lambda c, i: other(s, c, i)), ""))[0]
     # The last label of a mail domain stays, as does a fictional 555 exchange; cards keep whether they are valid.
     email = F.concat(F.regexp_extract(typed, r"^(.*\.)[^.]*$", 1), F.regexp_extract(normal, r"([^.]*)$", 1))
     phone = F.when(normal.rlike("^[0-9]{3}555[0-9]{4}$"), F.concat(F.substring(typed, 1, 3), F.lit("555"), F.substring(typed, 7, 4))).otherwise(typed)
@@ -98,7 +125,9 @@ def _rendered() -> Column:
     before = lambda i: F.length(F.regexp_replace(F.substring(F.col("body"), F.lit(1), i), "[^0-9A-Za-z]", ""))
     at = lambda i: F.substring(plain, before(i) + 1, F.lit(1))
     spelt = F.transform(F.split("body", ""), lambda c, i: F.when(c.rlike("[A-Z]"), F.upper(at(i))).when(c.rlike("[0-9a-z]"), at(i)).otherwise(c))
-    return F.concat("head", F.when(F.col("kind").isin("ip", "name"), F.col("drawn")).otherwise(F.array_join(spelt, "")))
+    # Secrets are drawn character by character, without the punctuation at their end.
+    secret = F.zip_with(F.split("body", ""), F.split("drawn", ""), lambda c, d: F.when(c.rlike("[A-Z]"), F.upper(d)).otherwise(F.coalesce(d, c)))
+    return F.concat("head", F.when(F.col("kind").isin("ip", "name"), F.col("drawn")).when(F.col("kind") == "secret", F.array_join(secret, "")).otherwise(F.array_join(spelt, "")))
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
