@@ -154,7 +154,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """docs with every entity in text replaced; all other columns, and texts without entities, stay as they are.
 
     A null text stays null. doc_id is not needed to be unique: replacements depend on the text alone. Numbers that look
-    like card numbers, addresses or phone numbers are taken as such. Phone numbers are compared without country code.
+    like addresses or phone numbers are taken as such, and runs of 13 to 19 digits as card numbers if their Luhn sum is 0.
+    Phone numbers are compared without country code.
     """
     mentions = F.regexp_extract_all("text", F.lit(ENTITY), 0)
     may = F.coalesce(F.col("text").rlike(f"[0-9@=:]|(?:{FEMALE}|{MALE})"), F.lit(False))
@@ -163,8 +164,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     surfaces = dirty.select(F.explode(F.array_distinct(mentions)).alias("surface")).distinct()
     kind, head, body, normal = describe(F.col("surface"))
     surfaces = materialize(surfaces.withColumn("kind", kind).withColumn("head", head).withColumn("body", body).withColumn("normal", normal), "mentions")
-    settled = distinct_surrogates(surfaces.select("kind", "normal").distinct(), key)
-    spelt = surfaces.join(settled, ["kind", "normal"]).select("surface", _rendered().alias("_new"))
+    # Only a valid sum makes a run of digits a card number; all others are put back as they are.
+    number = F.when(F.col("kind") == "card", _luhn(F.col("normal")) != 0).otherwise(False)
+    settled = distinct_surrogates(surfaces.filter(~number).select("kind", "normal").distinct(), key)
+    spelt = surfaces.join(settled, ["kind", "normal"], "left").select("surface", F.when(F.col("drawn").isNull(), F.col("surface")).otherwise(_rendered()).alias("_new"))
 
     parts = dirty.select(F.xxhash64("text", F.lit(1)).alias("_a"), F.xxhash64("text", F.lit(2)).alias("_b"), F.explode(F.array_distinct(mentions)).alias("surface"))
     maps = parts.distinct().join(spelt, "surface").groupBy("_a", "_b").agg(F.map_from_entries(F.collect_list(F.struct("surface", "_new"))).alias("_map"))
