@@ -5,6 +5,10 @@ Equal strings have equal anchors in equal places, so only suffixes that begin at
 that occur in different surroundings. Tasks send them as sorted, front-coded runs; a loser tree merges the runs and keeps
 the length of the prefix that neighbours share, which is never compared again. Within a sorted stretch whose suffixes share
 enough bytes after the anchor, strings are equal if the bytes before it are.
+
+All suffixes at equal anchors go to one task. Where an anchor stands in many different surroundings, as in a line that many
+documents share, its strings are dealt out by more of their bytes: those that reach far to the right of the anchor by the bytes
+there, the others by the bytes to its left, and so on in halves while there are still too many.
 """
 
 from __future__ import annotations
@@ -23,11 +27,39 @@ LENGTH, ANCHOR = 100, 32
 #: Suffixes in a sorted run at most, and suffixes that a merging task is planned for.
 RUN_ROWS, MERGE_ROWS = 50_000, 200_000
 _SPAN = LENGTH - ANCHOR + 1
+#: Crowded anchors are looked for in so many documents or, if that is more, this share of all. A crowded one has at least so many
+#: different surroundings there.
+SAMPLE_DOCS, SAMPLE_SHARE, CROWDED = 2_000, 0.001, 20
+NONE = np.zeros(0, np.uint64)
+
 
+def divide(sums: np.ndarray, first: np.ndarray, size: np.ndarray, anchor: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Divides stretches with crowded keys: index of the whole stretch, first start, starts, and key of each part.
 
-def anchored_stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Stretches of neighbouring string starts that share an anchor: text, first start, starts, anchor, hashes of anchor and
-    of all the stretch's bytes. Positions count from the block's begin."""
+    A key is the hash of the bytes that all strings with `low` to `high` bytes before the anchor have in common. It depends on
+    a string alone, so equal strings always get equal keys.
+    """
+    most, least = anchor - first, anchor - first - size + 1
+    row, low, high, parts = np.arange(len(first)), np.zeros(len(first), np.int64), np.full(len(first), _SPAN - 1), []
+    while True:
+        key = range_hash(sums, anchor[row] - low, anchor[row] - high + LENGTH)
+        split = np.isin(key, crowded) & (low < high)
+        parts.append([x[~split] for x in (row, low, high, key)])
+        if not split.any():
+            break
+        row, low, high = row[split], low[split], high[split]
+        middle = (low + high) // 2
+        row, low, high = np.tile(row, 2), np.concatenate([low, middle + 1]), np.concatenate([middle, high])
+        held = (low <= most[row]) & (high >= least[row])
+        row, low, high = row[held], low[held], high[held]
+    row, low, high, key = map(np.concatenate, zip(*parts))
+    low, high = np.maximum(low, least[row]), np.minimum(high, most[row])
+    return row, anchor[row] - high, high - low + 1, key
+
+
+def anchored_stretches(data: np.ndarray, bounds: np.ndarray, crowded: np.ndarray = NONE) -> tuple[np.ndarray, ...]:
+    """Stretches of neighbouring string starts that share an anchor: text, first start, starts, anchor, key (the anchor's hash
+    unless crowded) and hash of all the stretch's bytes. Positions count from the block's begin."""
     if len(data) < LENGTH:
         return tuple(np.zeros(0, np.uint64 if i > 3 else np.int64) for i in range(6))
     sums = prefix_hash(LETTERS[data])
@@ -45,8 +77,9 @@ def anchored_stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     anchor = anchor[start]
     new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])) if len(text) else np.zeros(0, int)
     size = np.diff(np.append(new, len(text)))
-    first, anchor = start[new], anchor[new]
-    return text[new], first, size, anchor, hashes[anchor], range_hash(sums, first, first + size - 1 + LENGTH)
+    text, anchor = text[new], anchor[new]
+    row, first, size, key = divide(sums, start[new], size, anchor, crowded)
+    return text[row], first, size, anchor[row], key, range_hash(sums, first, first + size - 1 + LENGTH)
 
 
 def shared_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -138,14 +171,14 @@ def earlier_strings(prefixes: np.ndarray, lefts: list[bytes], sizes: np.ndarray,
     return found
 
 
-def _stretches(docs: DataFrame) -> DataFrame:
+def _stretches(docs: DataFrame, crowded: np.ndarray) -> DataFrame:
     """Stretches of all texts; place packs start, number of strings and bytes before the anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in blocks(batch.column(1)):
-                text, first, size, anchor, key, around = anchored_stretches(block.data, block.bounds)
+                text, first, size, anchor, key, around = anchored_stretches(block.data, block.bounds, keys.value)
                 place, doc = (first - block.bounds[text]) << 14 | size << 7 | (anchor - first), ids[block.first + text]
                 # Copies within the block are settled here. They get keys of their own, so a text that repeats itself
                 # doesn't send all its stretches to one task.
@@ -154,9 +187,23 @@ def _stretches(docs: DataFrame) -> DataFrame:
                 key = np.where(known, mix(around + place.astype(np.uint64)), key)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), around.view(np.int64), doc, place, known)], ["anchor", "around", "doc_id", "place", "known"])
 
+    keys = docs.sparkSession.sparkContext.broadcast(crowded)
     return docs.mapInArrow(cut, "anchor long, around long, doc_id long, place long, known boolean")
 
 
+def crowded_keys(texts: DataFrame) -> np.ndarray:
+    """Keys with many different surroundings in a sample. They decide how strings are dealt out, never which are found."""
+    share = max(SAMPLE_SHARE, SAMPLE_DOCS / max(1, texts.count()))
+    sample = materialize(texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000), "sample")
+    crowded = NONE
+    while True:
+        kinds = _stretches(sample, crowded).filter("NOT known").select("anchor", "around").distinct().groupBy("anchor").count()
+        found = kinds.filter(F.col("count") >= CROWDED).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64)
+        if not len(found):
+            return crowded
+        crowded = np.concatenate([crowded, found])
+
+
 def _sorted_runs(asked: DataFrame, parts: int) -> DataFrame:
     """Front-coded sorted runs of the suffixes at the places asked for (text, doc_id, anchors, places), by merging task."""
     names = ["part", "shared", "sizes", "rests", "lefts", "docs", "places"]
@@ -213,7 +260,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     the same document and an earlier start). doc_id is taken as a key."""
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).filter("doc_id IS NOT NULL")
     same = Window.partitionBy("anchor", "around").orderBy("doc_id", "place")
-    spread = _stretches(texts).repartition("anchor").withColumn("copy", F.col("known") | (F.row_number().over(same) > 1))
+    spread = _stretches(texts, crowded_keys(texts)).repartition("anchor").withColumn("copy", F.col("known") | (F.row_number().over(same) > 1))
     kinds = spread.withColumn("kinds", F.sum(F.when(F.col("copy"), 0).otherwise(1)).over(Window.partitionBy("anchor")))
     marked = materialize(kinds.filter("copy OR kinds > 1").select("doc_id", "anchor", "place", "copy"), "stretches")
 

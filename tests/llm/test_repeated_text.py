@@ -3,8 +3,9 @@ import hashlib
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from adpulse.llm.repeated_text import front_code, merge_runs, read_front_coded, removal_report
+from adpulse.llm.repeated_text import CROWDED, NONE, _stretches, crowded_keys, front_code, merge_runs, read_front_coded, removal_report
 
 strings = st.lists(st.lists(st.text("ab", max_size=9).map(str.encode), max_size=12).map(sorted), max_size=7)
 
@@ -50,3 +51,16 @@ def test_report_equals_a_brute_force_search(documents):
 
 def test_empty_table(documents):
     assert removal_report(documents([])).collect() == []
+
+
+def test_lines_in_many_surroundings_are_spread(documents):
+    rng = np.random.default_rng(5)
+    say = lambda n: "".join(rng.choice(list("abcdefgh ,"), n))
+    lines = [say(53), say(90), say(140)]
+    texts = [say(150) + lines[i % 3] + say(150) for i in range(300)]
+    docs = documents([(i, t, None) for i, t in enumerate(texts)])
+    pairs = docs.select("doc_id", "text")
+    most = lambda keys: _stretches(pairs, keys).groupBy("anchor").agg(F.countDistinct("around").alias("n")).agg(F.max("n")).first()[0]
+    assert most(NONE) > 80 and most(crowded_keys(pairs)) < CROWDED
+    got = {r.doc_id: tuple(r)[1:] for r in removal_report(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == expected(texts)
