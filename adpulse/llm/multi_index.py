@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine with an inverted multi-index.
 
 Unit vectors are cut in two halves, each with its own codebook; a pair of centroids names a cell. A query visits cells in
-order of their summed distance until they hold a given share of all vectors, and ranks what it finds there exactly.
+order of their summed distance until they hold a given share of all vectors, and enough to rank, and ranks what it finds there exactly.
 """
 
 from __future__ import annotations
@@ -107,7 +107,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5, share
             if len(batch):
                 x = _unit(_matrix(batch["embedding"]))
                 a, b = distances(x[:, :half], books.value[0]), distances(x[:, half:], books.value[1])
-                cells = [nearest_cells(*pair, counts, share * counts.sum()) for pair in zip(a, b)]
+                cells = [nearest_cells(*pair, counts, max(share * counts.sum(), k + 1)) for pair in zip(a, b)]
                 to = [(i, c, block) for i, own in enumerate(cells) for c in own for block in range(blocks[c])]
                 at, cell, block = np.array(to).T
                 yield pa.RecordBatch.from_arrays([*(c.take(pa.array(at)) for c in batch.columns), pa.array(cell.astype(np.int32)), pa.array(block.astype(np.int32))], ["query_id", "embedding", "cell", "block"])

@@ -38,3 +38,10 @@ def test_few_vectors(spark):
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
     df = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [1.0, 1.0], "")], SCHEMA)
     assert [(r.query_id, r.vec_id) for r in nearest_neighbours(df, F.col("vec_id") == 0).collect()] == [(0, 1)]
+
+
+def test_small_tables_give_all_neighbours_asked_for(spark):
+    for n in (3, 7):
+        df = spark.createDataFrame([(i, [float(i == j) for j in range(8)], "") for i in range(n)], SCHEMA)
+        got = nearest_neighbours(df, F.col("vec_id") == 0).collect()
+        assert len(got) == len({r.vec_id for r in got}) == min(5, n - 1)
