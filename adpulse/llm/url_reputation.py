@@ -8,6 +8,7 @@ much rates differ within that level. A page is blocked when the lower bound of i
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.tables import materialize
 
-#: Suffixes of two labels below which domains are registered; all others have one.
-LONG_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "gov.uk", "org.uk")
+#: Suffixes below which domains are registered, as publicsuffix.org lists them (Mozilla Public License 2.0).
+SUFFIX_FILE = Path(__file__).with_name("data") / "public_suffix_list.dat"
 
 #: Fixed rules: host and path, and the verdict of all pages of the host and its subdomains whose path starts so.
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -39,6 +40,33 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def suffix_rules() -> list[tuple[str, bool, int]]:
+    """The end of a host name, whether its rule is an exception, and how many labels the suffix of such hosts has."""
+    rules = set()
+    for line in SUFFIX_FILE.read_text(encoding="utf-8").splitlines():
+        if line.strip() and not line.startswith("//"):
+            rule = line.split()[0]
+            end = rule.removeprefix("!").removeprefix("*.")
+            labels = rule.count(".") + (not rule.startswith("!"))
+            rules |= {(name, rule.startswith("!"), labels) for name in (end, end.encode("idna").decode())}
+    return sorted(rules)
+
+
+def with_domain(hosts: DataFrame) -> DataFrame:
+    """Adds suffix and domain (the suffix and one more label) to distinct hosts; a suffix that isn't listed has one label."""
+    rules = suffix_rules()
+    longest = max(end.count(".") + 1 for end, _, _ in rules)
+    name = F.regexp_extract("host", r"([^@:]*)(?::[0-9]*)?$", 1)
+    labels = F.size(F.split("name", r"\."))
+    ends = F.expr(f"transform(sequence(1, least(labels, {longest})), n -> substring_index(name, '.', -n))")
+    each = hosts.withColumn("name", name).withColumn("labels", labels).withColumn("end", F.explode(ends))
+    listed = F.broadcast(hosts.sparkSession.createDataFrame(rules, "end string, exception boolean, length int"))
+    fits = F.when(F.col("length") <= F.col("labels"), F.struct("exception", "length"))
+    found = each.join(listed, "end", "left").groupBy(*hosts.columns, "name").agg(F.coalesce(F.max(fits)["length"], F.lit(1)).alias("length"))
+    cut = lambda more: F.expr(f"substring_index(name, '.', -length - {more})")
+    return found.select(*hosts.columns, cut(0).alias("suffix"), cut(1).alias("domain"))
+
+
 def _prior_weight(units: DataFrame, mean: str) -> float:
     """Pseudo-count of the beta prior around `mean`, by moments: few when the units' rates differ more than chance has it."""
     spread = F.col(mean) * (1 - F.col(mean))
@@ -55,10 +83,7 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, z: float = 1.64) -> D
     """
     labels = outcomes.filter("bad IS NOT NULL AND page_id IS NOT NULL").groupBy("page_id").agg(F.max("bad").alias("bad"))
     hosts = pages.join(labels, "page_id", "left").groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    two = F.substring_index("host", ".", -2)
-    long = two.isin(*LONG_SUFFIXES)
-    suffix = F.when(long, two).otherwise(F.substring_index("host", ".", -1))
-    hosts = materialize(hosts.withColumn("suffix", suffix).withColumn("domain", F.when(long, F.substring_index("host", ".", -3)).otherwise(two)), "hosts")
+    hosts = materialize(with_domain(hosts), "hosts")
     sums = lambda df, *by: df.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     parent = None

@@ -1,6 +1,6 @@
 import re
 
-from adpulse.llm.url_reputation import RULES, judge_pages
+from adpulse.llm.url_reputation import RULES, judge_pages, with_domain
 
 
 def fits(url):
@@ -30,3 +30,21 @@ def test_without_pages_or_labels(spark):
     pages = "page_id long, url string"
     assert judge_pages(spark.createDataFrame([], pages), none).collect() == []
     assert judge_pages(spark.createDataFrame([(1, "http://a.org/")], pages), none).first().bad_rate == 0.5
+
+
+def test_registered_domains(spark):
+    want = {
+        "a.foo.com.cn": ("com.cn", "foo.com.cn"),
+        "b.foo.co.in:8080": ("co.in", "foo.co.in"),
+        "foo.co.za": ("co.za", "foo.co.za"),
+        "www.example.com": ("com", "example.com"),
+        "a.b.c.ck": ("c.ck", "b.c.ck"),
+        "x.www.ck": ("ck", "www.ck"),
+        "a.b.city.kawasaki.jp": ("kawasaki.jp", "city.kawasaki.jp"),
+        "a.xn--55qx5d.cn": ("xn--55qx5d.cn", "a.xn--55qx5d.cn"),
+        "a.b.unlisted": ("unlisted", "b.unlisted"),
+        "com.cn": ("com.cn", "com.cn"),
+        "": ("", ""),
+    }
+    got = with_domain(spark.createDataFrame([(h,) for h in want], "host string")).collect()
+    assert {r.host: (r.suffix, r.domain) for r in got} == want
