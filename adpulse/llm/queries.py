@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.decontamination import contamination_report
 from adpulse.llm.language import identify_languages
+from adpulse.llm.licenses import license_report
 from adpulse.llm.multi_index import nearest_neighbours
 from adpulse.llm.near_copies import near_copies
 from adpulse.llm.packing import packing_report
@@ -73,3 +74,8 @@ def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
 def languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The predicted language of each document."""
     return identify_languages(table(spark, source_dir, "documents"))
+
+
+def license_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licences that each document names, for filtering by permission."""
+    return license_report(table(spark, source_dir, "documents"))
