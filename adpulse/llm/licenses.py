@@ -7,6 +7,7 @@ an earlier rule is suppressed. Everything runs on built-in Spark SQL functions,
 
 from __future__ import annotations
 
+import json
 import re
 from importlib import resources
 
@@ -20,6 +21,7 @@ SPAN = 32
 #: Licence families. They are named for every mention, also where a more exact rule covers it.
 FAMILIES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 FAMILY_CERTAINTY = 0.8
+RULE = "struct<priority: int, label: string, certainty: double, pattern: string, family: string>"
 
 
 def signature_rules() -> list[tuple[float, str, str]]:
@@ -30,13 +32,13 @@ def signature_rules() -> list[tuple[float, str, str]]:
 
 
 def _rules_by_keyword(rules: list[tuple[float, str, str]]) -> tuple[list[str], Column]:
-    by: dict[str, list[Column]] = {}
+    """The keywords, and a constant map from each to its rules."""
+    by: dict[str, list[dict]] = {}
     for priority, (certainty, label, pattern) in enumerate(rules):
-        keyword = re.match("[a-z0-9]+", pattern)[0]
         family = label if pattern in FAMILIES else None
-        values = {"priority": priority, "label": label, "certainty": certainty, "pattern": f"^(?:{pattern})(?![^ ])"}
-        by.setdefault(keyword, []).append(F.struct(*(F.lit(v).alias(k) for k, v in values.items()), F.lit(family).cast("string").alias("family")))
-    return sorted(by), F.create_map(*(x for k, v in by.items() for x in (F.lit(k), F.array(*v))))
+        rule = {"priority": priority, "label": label, "certainty": certainty, "pattern": f"^(?:{pattern})(?![^ ])", "family": family}
+        by.setdefault(re.match("[a-z0-9]+", pattern)[0], []).append(rule)
+    return sorted(by), F.from_json(F.lit(json.dumps(by)), f"map<string, array<{RULE}>>")
 
 
 def detect_licenses(docs: DataFrame, rules: list[tuple[float, str, str]] | None = None) -> DataFrame:
