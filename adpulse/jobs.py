@@ -23,6 +23,7 @@ from adpulse.operators import profiles as PR
 from adpulse.operators import quality as Q
 from adpulse.operators import reporting as R
 from adpulse.operators import staging as S
+from adpulse.plans.daily_refresh import daily_refresh
 from adpulse.plans.modeling import (
     evaluate_cac_model, evaluate_revenue_model, explain_cac_model, explain_revenue_model, score_spend_plan,
     train_cac_model, train_revenue_model,
