@@ -24,14 +24,17 @@ from adpulse.operators import quality as Q
 from adpulse.operators import reporting as R
 from adpulse.operators import staging as S
 from adpulse.plans.daily_refresh import daily_refresh
+from adpulse.plans.forecast import publish_plan_forecast
 from adpulse.plans.modeling import (
-    evaluate_cac_model, evaluate_revenue_model, explain_cac_model, explain_revenue_model, score_spend_plan,
-    train_cac_model, train_revenue_model,
+    evaluate_cac_model, evaluate_revenue_model, explain_cac_model, explain_revenue_model, fit_marketing_mix,
+    reallocate_spend_plan, rolling_model_evaluation, score_spend_plan, train_cac_model, train_crm_cac_model,
+    train_revenue_model,
 )
 from adpulse.plans.refresh import mart_checks_job as mart_checks
 from adpulse.plans.refresh import refresh_marts_job as refresh_marts
 from adpulse.plans.restatements import incremental_performance_refresh_job as incremental_performance_refresh
 from adpulse.plans.restatements import upsert_performance_restatements_job as upsert_performance_restatements
+from adpulse.plans.restatements import merge_restatements
 from adpulse.sources import generate as G
 from adpulse.sources import ingest as I
 from adpulse.sources.raw import RawTables
@@ -258,6 +261,21 @@ def channel_ltv_as_acquired(spark, source_dir):
     return C.channel_ltv_as_acquired(raw.conv, H.campaign_history(raw.perf))
 
 
+def closing_curve(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    return C.closing_curve(A.dedupe_conversions(raw.conv), S.campaign_dimension(raw.perf))
+
+
+def funnel_progression(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    return C.funnel_progression(A.dedupe_conversions(raw.conv), S.campaign_dimension(raw.perf))
+
+
+def acquisition_payback(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    return C.acquisition_payback(A.dedupe_conversions(raw.conv), merge_restatements(None, raw.perf), S.campaign_dimension(raw.perf))
+
+
 # Customers
 
 def latest_customer_status(spark, source_dir):
@@ -307,6 +325,16 @@ def account_attribution(spark, source_dir):
     return A.account_attribution(A.dedupe_conversions(_raw(spark, source_dir).conv), _raw(spark, source_dir).user_accounts)
 
 
+def removal_effect_attribution(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    return A.removal_effect_attribution(A.dedupe_conversions(raw.conv), S.campaign_dimension(raw.perf))
+
+
+def spend_lookback_attribution(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    return A.spend_lookback_attribution(merge_restatements(None, raw.perf), A.dedupe_conversions(raw.conv))
+
+
 # Reporting and quality
 
 def approx_deal_size_quantiles(spark, source_dir):

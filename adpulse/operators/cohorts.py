@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import labels as L
 from adpulse.functions.dates import month_start, months_between_starts
-from adpulse.functions.numeric import money, r2, ratio
+from adpulse.functions.numeric import exact_ratio, money, r2, ratio
 
 COHORT_KEYS = ["acquisition_cohort_month", "acquisition_campaign_id"]
 
@@ -56,6 +56,7 @@ def user_summary(conv: DataFrame) -> DataFrame:
         F.min(F.when(won, F.col("conversion_date"))).alias("first_win_date"),
         F.count_if(won).alias("closed_won_count"),
         F.sum(F.when(won, money(F.coalesce(F.col("revenue"), F.lit(0.0))))).alias("won_revenue_exact"),
+        F.count_if(won & F.col("revenue").isNotNull()).alias("valued_wins"),
     )
     return agg.select(
         "user_id",
@@ -66,6 +67,7 @@ def user_summary(conv: DataFrame) -> DataFrame:
         "first_win_date",
         "closed_won_count",
         "won_revenue_exact",
+        "valued_wins",
     )
 
 
@@ -246,3 +248,90 @@ def channel_ltv_as_acquired(conv: DataFrame, history: DataFrame) -> DataFrame:
         F.col("cumulative_per_user_ltv").alias("cumulative_ltv"),
         F.col("cumulative_closed_won_ltv_per_user").alias("cumulative_closed_won_ltv"),
     )
+
+
+def with_acquisition_channel(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Adds acquisition_channel, the normalised channel of acquisition_campaign_id; NULL if unknown."""
+    labels = campaigns.select(F.col("campaign_id").alias("acquisition_campaign_id"), L.normalize_label(F.col("channel")).alias("acquisition_channel"))
+    return rows.join(labels, "acquisition_campaign_id", "left")
+
+
+def closing_curve(conv: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The share of acquired users who close within each number of days, per channel, by the Kaplan-Meier estimate.
+
+    Users without a win are observed until the latest conversion of all and then leave, instead of counting as lost. Users are
+    counted per campaign and day before the channel is looked up; the running figures see one row per channel and day.
+    """
+    last = identified_events(conv).agg(F.max("conversion_date")).first()[0]
+    days = F.datediff(F.coalesce("first_win_date", F.lit(last).cast("date")), "acquisition_date").cast("bigint")
+    counts = user_summary(conv).groupBy("acquisition_campaign_id", days.alias("days_since_acquisition")).agg(F.count(F.lit(1)).alias("leaving"), F.count("first_win_date").alias("closed"))
+    daily = with_acquisition_channel(counts, campaigns).groupBy("acquisition_channel", "days_since_acquisition").agg(F.sum("leaving").alias("leaving"), F.sum("closed").alias("closed"))
+    order = Window.partitionBy("acquisition_channel").orderBy("days_since_acquisition")
+    risk = daily.withColumn("at_risk", F.sum("leaving").over(order.rowsBetween(0, Window.unboundedFollowing))).filter("closed > 0")
+    still_open = F.product(1 - F.col("closed") / F.col("at_risk")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return risk.select("acquisition_channel", "days_since_acquisition", "at_risk", "closed", (1 - still_open).alias("closed_share"))
+
+
+def funnel_progression(conv: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """How many users of each channel enter a funnel stage, move on from it and finally win, and how long the step takes.
+
+    Each user becomes one row with the first date, and every date, of each stage, so stages are compared within the row.
+    """
+    stages = L.FUNNEL_STAGES
+    dates = lambda stage: F.collect_set(F.when(F.col("conversion_type") == stage, F.col("conversion_date")))
+    users = identified_events(conv).groupBy("user_id").agg(F.min(_first_event_key()).alias("first"), *(dates(s).alias(f"s{i}") for i, s in enumerate(stages)))
+
+    def step(i: int):
+        entered = F.array_min(f"s{i}")
+        later = F.filter(F.flatten(F.array(*(F.col(f"s{j}") for j in range(i + 1, len(stages))))), lambda d: d >= entered) if i + 1 < len(stages) else F.array().cast("array<date>")
+        won = F.exists(f"s{len(stages) - 1}", lambda d: d >= entered)
+        return F.struct(F.lit(i).alias("nth"), F.lit(stages[i]).alias("stage"), entered.alias("entered"), F.array_min(later).alias("moved"), won.alias("won"))
+
+    steps = users.select(F.col("first.campaign").alias("acquisition_campaign_id"), F.explode(F.array(*map(step, range(len(stages))))).alias("s")).filter(F.col("s.entered").isNotNull())
+    counts = steps.groupBy("acquisition_campaign_id", "s.stage").agg(
+        F.count(F.lit(1)).alias("entered_users"),
+        F.count("s.moved").alias("progressed_users"),
+        F.count_if("s.won").alias("won_users"),
+        F.sum(F.datediff("s.moved", "s.entered")).alias("days"),
+    )
+    out = with_acquisition_channel(counts, campaigns).groupBy("acquisition_channel", "stage").agg(*(F.sum(c).alias(c) for c in ("entered_users", "progressed_users", "won_users", "days")))
+    return out.select("acquisition_channel", "stage", "entered_users", "progressed_users", "won_users", ratio("days", "progressed_users").alias("avg_days_to_next"))
+
+
+def acquisition_payback(conv: DataFrame, perf: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """What each channel's customers of an acquisition month cost and have earned, and when they had paid back the spend.
+
+    ``perf`` has one row per campaign-day. Payback is the first cohort age by whose end won revenue has reached the spend.
+    Revenue is summed per cohort, campaign and age before the channel is looked up.
+    """
+    keys = ["acquisition_cohort_month", "acquisition_channel"]
+    users = user_summary(conv).groupBy(*COHORT_KEYS).agg(F.count(F.lit(1)).alias("acquired_users"), F.count("first_win_date").alias("won_customers"))
+    spent = perf.groupBy(month_start(F.col("date")).alias("acquisition_cohort_month"), F.col("campaign_id").alias("acquisition_campaign_id")).agg(F.sum(money("spend")).alias("spend"))
+    parts = with_acquisition_channel(users.unionByName(spent, allowMissingColumns=True), campaigns)
+    cohorts = parts.groupBy(*keys).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("spend", "acquired_users", "won_customers")))
+    cohorts = cohorts.filter("acquired_users > 0 or spend > 0")
+
+    wins = conv.filter(F.col("conversion_type") == L.CLOSED_WON)
+    by_age = cohort_lifecycle(wins, user_acquisition(conv)).groupBy(*COHORT_KEYS, "cohort_age_month").agg(F.sum(money("revenue")).alias("won"))
+    by_age = with_acquisition_channel(by_age, campaigns).groupBy(*keys, "cohort_age_month").agg(F.sum("won").alias("won"))
+    upto = Window.partitionBy(*keys).orderBy("cohort_age_month").rowsBetween(Window.unboundedPreceding, 0)
+    earned = by_age.withColumn("so_far", F.sum("won").over(upto)).groupBy(*keys).agg(F.sum("won").alias("won_revenue"), F.array_sort(F.collect_list(F.struct("cohort_age_month", "so_far"))).alias("ages"))
+    same = (cohorts["acquisition_cohort_month"] == earned["acquisition_cohort_month"]) & cohorts["acquisition_channel"].eqNullSafe(earned["acquisition_channel"])
+    df = cohorts.join(earned.select(*(F.col(k) for k in earned.columns)), same, "left").select(*(cohorts[c] for c in cohorts.columns), "won_revenue", "ages")
+    spend, revenue = F.col("spend").cast("decimal(20,2)"), F.coalesce("won_revenue", F.lit(0)).cast("decimal(20,2)")
+    paid = F.get(F.filter("ages", lambda a: a["so_far"] >= F.col("spend")), F.lit(0))["cohort_age_month"]
+    costs = F.col("spend") > 0
+    return df.select(
+        *keys, spend.cast("double").alias("spend"), "acquired_users", "won_customers", revenue.cast("double").alias("won_revenue"),
+        F.when(costs, exact_ratio(spend, F.col("won_customers").cast("decimal(18,0)"), 2)).alias("cac"),
+        F.when(costs, exact_ratio(revenue, spend, 2)).alias("revenue_per_spend"),
+        F.when(costs, paid).alias("payback_months"),
+    )
+
+
+def channel_sales_profile(conv: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per acquisition channel: win_rate (share of users who win), days_to_close (their mean) and deal_size (mean revenue of a win)."""
+    days = F.sum(F.datediff("first_win_date", "acquisition_date")).alias("days")
+    counts = user_summary(conv).groupBy("acquisition_campaign_id").agg(F.count(F.lit(1)).alias("users"), F.count("first_win_date").alias("winners"), days, *(F.sum(c).alias(c) for c in ("won_revenue_exact", "valued_wins")))
+    sums = with_acquisition_channel(counts, campaigns).groupBy("acquisition_channel").agg(*(F.sum(c).alias(c) for c in counts.columns[1:]))
+    return sums.select("acquisition_channel", ratio("winners", "users").alias("win_rate"), ratio("days", "winners").alias("days_to_close"), ratio("won_revenue_exact", "valued_wins").alias("deal_size"))

@@ -31,6 +31,7 @@ CAC_FEATURES = [
     "month_of_year", "quarter",
 ]
 CAC_LABEL = "cac"
+SALES_FEATURES = ["deal_size", "win_rate", "days_to_close"]
 MAX_CAC = 50000.0
 
 COEFFICIENT_SCHEMA = T.StructType([
@@ -51,9 +52,12 @@ def revenue_training_set(mmm: DataFrame) -> DataFrame:
     )
 
 
-def cac_training_set(fact: DataFrame, mmm: DataFrame, max_cac: float = MAX_CAC) -> DataFrame:
-    """Paid campaign-days with a finite CAC below ``max_cac``, joined to that day's mix features."""
-    rows = fact.filter(F.col("is_paid_channel") & F.col("cac").isNotNull() & (F.col("cac") < max_cac)).select("date", "cac")
+def cac_training_set(fact: DataFrame, mmm: DataFrame, max_cac: float = MAX_CAC, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Paid campaign-days with a finite CAC below ``max_cac``, joined to that day's mix features.
+
+    Columns of the mart named in ``keep`` come along.
+    """
+    rows = fact.filter(F.col("is_paid_channel") & F.col("cac").isNotNull() & (F.col("cac") < max_cac)).select("date", "cac", *keep)
     feats = mmm.filter(F.col("date").isNotNull()).select(
         "date", "adstock_spend_linkedin", "adstock_spend_google", "spend_email", "spend_events"
     )
@@ -64,7 +68,7 @@ def cac_training_set(fact: DataFrame, mmm: DataFrame, max_cac: float = MAX_CAC)
         F.month("date").cast("bigint").alias("month_of_year"),
         F.quarter("date").cast("bigint").alias("quarter"),
         F.unix_date("date").cast("bigint").alias("split_date"),
-        CAC_LABEL,
+        CAC_LABEL, *keep,
     )
 
 
@@ -253,3 +257,86 @@ def score_spend_plan(plan: DataFrame, revenue_model: LinearModel, cac_model: Lin
         revenue_model.prediction().alias("predicted_revenue"),
         cac_model.prediction().alias("predicted_cac"),
     )
+
+
+ROLLING_SCHEMA = "eval_month date, n_train long, intercept double, beta array<double>, mean_label double"
+
+
+def _unique_fit(n: int, sums: np.ndarray, products: np.ndarray, varying: np.ndarray) -> np.ndarray | None:
+    """Intercept and coefficients of the last column on the others, from their sums and cross-products.
+
+    Columns that don't vary get 0. None if the rest doesn't determine a single solution.
+    """
+    mean = sums / n
+    spread = products - n * np.outer(mean, mean)
+    active = np.flatnonzero(varying)
+    beta = np.zeros(len(sums) - 1)
+    if len(active):
+        x = spread[np.ix_(active, active)]
+        scale = np.sqrt(np.maximum(np.diag(x), 0))
+        if n <= len(active) or not scale.all():
+            return None
+        values = np.linalg.eigvalsh(x / np.outer(scale, scale))
+        if values[0] <= 1e-10 * values[-1]:
+            return None
+        beta[active] = np.linalg.solve(x / np.outer(scale, scale), spread[active, -1] / scale) / scale
+    return np.concatenate([[mean[-1] - mean[:-1] @ beta], beta])
+
+
+def rolling_evaluation(rows: DataFrame, features: list[str], label: str, date: F.Column) -> DataFrame:
+    """Tests a linear model on each month after the first, trained on all months before it.
+
+    Sums and cross-products are taken once per month; added up over months they give every fit, so the rows are not read
+    again for each one. They are taken around the means of the first month, which keeps them exact and independent of later
+    rows. ``rows`` has no NULL features and is read three times, so pass a stored table.
+    """
+    names = [*features, label]
+    data = rows.select(F.trunc(date, "month").alias("eval_month"), *(F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(names)))
+    columns = [f"x{i}" for i in range(len(names))]
+    means = data.groupBy("eval_month").agg(*(F.avg(c).alias(c) for c in columns)).orderBy("eval_month").first()
+    spark = rows.sparkSession
+    fits = []
+    if means is not None:
+        around = [F.col(c) - F.lit(means[c]) for c in columns]
+        pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+        monthly = data.groupBy("eval_month").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.array(*(F.sum(c) for c in around)).alias("sums"),
+            F.array(*(F.sum(around[i] * around[j]) for i, j in pairs)).alias("products"),
+            F.array(*map(F.min, columns[:-1])).alias("low"),
+            F.array(*map(F.max, columns[:-1])).alias("high"),
+        )
+        n, sums, products, low, high = 0, 0.0, np.zeros((len(names), len(names))), np.inf, -np.inf
+        upper = tuple(np.array(pairs).T)
+        for r in sorted(monthly.collect(), key=lambda r: r["eval_month"]):  # one row per month
+            if n:
+                fit = _unique_fit(n, sums, products, low < high)
+                shift = np.array([means[c] for c in columns])
+                if fit is not None:
+                    fit[0] += shift[-1] - shift[:-1] @ fit[1:]
+                fits.append((r["eval_month"], n, None if fit is None else float(fit[0]), None if fit is None else fit[1:].tolist(), r["sums"][-1] / r["n"] + means[columns[-1]]))
+            more = np.zeros_like(products)
+            more[upper] = more[upper[::-1]] = r["products"]
+            n, sums, products = n + r["n"], sums + np.array(r["sums"]), products + more
+            low, high = np.minimum(low, r["low"]), np.maximum(high, r["high"])
+    joined = data.join(spark.createDataFrame(fits, ROLLING_SCHEMA), "eval_month")
+    predicted = sum((F.col("beta")[i] * F.col(c) for i, c in enumerate(columns[:-1])), F.col("intercept"))
+    scored = joined.select("eval_month", "n_train", (F.col(columns[-1]) - predicted).alias("e"), (F.col(columns[-1]) - F.col("mean_label")).alias("d"))
+    stats = scored.groupBy("eval_month", "n_train").agg(
+        F.count(F.lit(1)).alias("n_eval"), F.sum(F.col("e") ** 2).alias("ssr"), F.sum(F.col("d") ** 2).alias("sst"),
+        F.min("d").alias("low"), F.max("d").alias("high"), F.avg(F.abs("e")).alias("mae"), F.avg(F.col("e") ** 2).alias("mse"),
+    )
+    r2 = F.when(F.col("low") != F.col("high"), 1 - F.col("ssr") / F.col("sst"))
+    return stats.select("eval_month", "n_train", "n_eval", r2.alias("r2"), "mae", "mse", F.sqrt("mse").alias("rmse"))
+
+
+def efficient_plans(plans: DataFrame) -> DataFrame:
+    """Adds is_efficient: false if another plan predicts no less revenue at no more CAC and is better in one of them.
+
+    ``plans`` has one row per plan. Plans are compared with the lowest CAC at each higher revenue, not pair by pair.
+    """
+    lowest = plans.groupBy("predicted_revenue").agg(F.min("predicted_cac").alias("lowest"))
+    higher = Window.orderBy(F.col("predicted_revenue").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bounds = lowest.withColumn("above", F.min("lowest").over(higher))
+    efficient = (F.col("predicted_cac") == F.col("lowest")) & F.coalesce(F.col("above") > F.col("predicted_cac"), F.lit(True))
+    return plans.join(bounds, "predicted_revenue").select(*plans.columns, F.coalesce(efficient, F.lit(True)).alias("is_efficient"))
