@@ -11,15 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.text import blocks
 
 WINDOW = 64
 UNDETERMINED = "und"
-#: The most rows that a language gives to the training sample, and the most bytes that each row gives.
-SAMPLE_ROWS, SAMPLE_BYTES = 400, 640
+#: The training sample of a language: about so many whole texts, cut into windows, and the most windows taken from all of them.
+SAMPLE_ROWS, SAMPLE_WINDOWS = 800, 2500
+#: Characters of a training window; with some of two bytes it still fits WINDOW bytes.
+_CUT = WINDOW * 7 // 8
 _BATCH = 4096
 _ONE_HOT = np.eye(256, dtype=np.float32)
 
@@ -177,34 +179,46 @@ def fit(samples: list[tuple[bytes, str]], hidden: int = 8, epochs: int = 8, rate
     return model
 
 
-def training_sample(docs: DataFrame, rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES) -> list[tuple[bytes, str]]:
-    """At most `rows` texts of each language, spread evenly by a hash of doc_id, and `size` characters from the middle of each.
+def training_sample(docs: DataFrame, rows: int = SAMPLE_ROWS, windows: int = SAMPLE_WINDOWS) -> list[tuple[bytes, str]]:
+    """Windows of up to WINDOW bytes and their languages: at most `windows` of each, from anywhere in about `rows` whole texts.
 
-    Rows without text, letters or lang are left out. The driver holds languages x rows x size characters at most.
+    Texts and windows are chosen by hash, so all parts of a text have the same chance. Rows without text, letters or lang are
+    left out. The driver holds languages x windows x WINDOW bytes at most.
     """
     labelled = docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = F.xxhash64("doc_id", "text")
     counts = {r["lang"]: r["count"] for r in docs.filter(F.col("lang").isNotNull()).groupBy("lang").count().collect()}
     if not counts:
         return []
-    # About twice the wanted rows of each language pass; the limit below then holds for certain.
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 2 * rows / n))))[F.col("lang")]
-    passing = labelled.filter(F.pmod(order, F.lit(1_000_003)) < share * 1_000_003)
-    middle = F.greatest(F.lit(1), (F.length("text") / 2 - size / 2).cast("int"))
-    chosen = passing.select("lang", order.alias("o"), F.substring("text", middle, F.lit(size)).alias("text")).orderBy("o", "text").limit(2 * rows * len(counts)).collect()
-    out, seen = [], dict.fromkeys(counts, 0)
-    for r in chosen:
-        if seen[r["lang"]] < rows:
-            seen[r["lang"]] += 1
-            out.append((r["text"].encode(), r["lang"]))
-    return out
+    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows / n))))[F.col("lang")]
+    passing = labelled.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) < share * 1_000_003)
+    cut = passing.select("lang", "doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CUT}}}"), 0)).alias("at", "text"))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("at", "text", "doc_id"), "text")
+    chosen = cut.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= windows).orderBy("lang", "nth")
+    return [(r["text"].encode(), r["lang"]) for r in chosen.select("lang", "text").collect()]
+
+
+def with_noise(samples: list[tuple[bytes, str]], seed: int = 11) -> list[tuple[bytes, str]]:
+    """Adds as many windows as a language has that are no language, labelled UNDETERMINED: random letters and encoded data.
+
+    A model trained on them rejects such texts instead of naming the language that they resemble most.
+    """
+    rng = np.random.default_rng(seed)
+    letters = np.array(sorted({c for text, _ in samples for c in text.decode() if c.isalpha() and c.islower()}) or list("abc"))
+    encoded = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"))
+    noise = []
+    for i in range(len(samples) // max(1, len({lang for _, lang in samples}))):
+        text = rng.choice([letters, letters[:26], encoded, encoded[-12:], encoded[26:52]][i % 5], _CUT)
+        if i % 5 in (0, 1, 4):
+            text[rng.random(_CUT) < 1 / rng.integers(4, 12)] = " "
+        noise.append(("".join(text).encode()[:WINDOW].decode(errors="ignore").encode(), UNDETERMINED))
+    return samples + noise
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred and score (the mean probability of lang_pred over all bytes) of each row of docs.
 
-    A text that is null, empty or without a letter is UNDETERMINED with score 0. A model that has learned no language calls
-    every text UNDETERMINED. Ties go to the first language by name. Repeated rows are judged one by one.
+    A text that is null, empty or without a letter is UNDETERMINED with score 0. So is every text, if the model has learned no
+    language. A model that has learned noise as well calls UNDETERMINED what it takes for that. Ties go to the first language by name. Repeated rows are judged one by one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -28,6 +28,8 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _WESTERN = "A-Za-zÀ-ÖØ-öø-ÿ"
 _WESTERN_SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_WESTERN}]+| ?[0-9]+| ?[^\s{_WESTERN}0-9]+|\s+(?!\S)|\s+")
 _OTHER = re.compile(rf"[^\t-\r -~{_WESTERN}]")
+#: Long runs of white space (\s of the split above), over which that expression would run out of stack.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 class Pieces(dict):
@@ -35,20 +37,30 @@ class Pieces(dict):
 
     LIMIT = 400_000
 
-    def __init__(self, encoding: tiktoken.Encoding):
-        self.encoding = encoding
+    def __init__(self, encoding: tiktoken.Encoding, whole: tiktoken.Encoding):
+        """`whole` has the same vocabulary as `encoding`, but takes its input as one piece."""
+        self.encoding, self.whole = encoding, whole
         self.special = re.compile("|".join(map(re.escape, encoding.special_tokens_set)) or r"(?!)")
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.LIMIT:
             self.clear()
-        ids = self[piece] = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
+        ids = self[piece] = np.array(self.whole.encode_ordinary(piece), "<u4").tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
-        if _OTHER.search(text) or self.special.search(text):
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-        return b"".join(map(self.__getitem__, _WESTERN_SPLIT.findall(text)))
+        if not _OTHER.search(text) and not self.special.search(text):
+            return b"".join(map(self.__getitem__, _WESTERN_SPLIT.findall(text)))
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # The last space before a word belongs to what follows, but special tokens stand apart.
+            end = run.end() - (run.end() < len(text) and not self.special.match(text, run.end()))
+            parts += [self._split(text[at : run.start()]), self[text[run.start() : end]]]
+            at = end
+        return b"".join([*parts, self._split(text[at:])])
+
+    def _split(self, text: str) -> bytes:
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -61,7 +73,8 @@ def byte_level_encoder(tokenizer_file: str) -> Pieces:
     shown = [b for b in range(256) if chr(b).isprintable() and chr(b) != " " and b != 0xAD]
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
     ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return Pieces(tiktoken.Encoding("byte_level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special))
+    split, whole = (tiktoken.Encoding("byte_level", pat_str=p, mergeable_ranks=ranks, special_tokens=special) for p in (_SPLIT, r"[\s\S]+"))
+    return Pieces(split, whole)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:

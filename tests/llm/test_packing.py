@@ -58,3 +58,12 @@ def test_sequences_hold_every_document_once(spark, documents, tokenizer_file):
 
 def test_report_of_an_empty_table_is_empty(documents, tokenizer_file):
     assert packing_report(documents([]), tokenizer_file).collect() == []
+
+
+def test_long_white_space_has_the_ids_of_the_tokenizers_library(tokenizer_file):
+    encoder, library = byte_level_encoder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    for n, spaces in ((2_000_000, " "), (2_000_000, "\t"), (2_000_000, "\n"), (5000, " \n\t"), (3000, "\u3000 "), (999, "\xa0"), (1000, "\n")):
+        run = (spaces * n)[:n]
+        for text in (run, f"a{run}b", f"語{run}語", f"!{run}<|endoftext|>{run} é漢"):
+            got = np.frombuffer(encoder.encode(text), "<u4")
+            assert np.array_equal(got, library.encode(text, add_special_tokens=False).ids), (n, spaces, text[:3])
