@@ -6,6 +6,7 @@ longest text, not the batch. Nothing here depends on Spark.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -14,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+#: Words of more bytes are hashed one by one. Range hashes are sums modulo 2**64, in which regular patterns of a thousand bytes cancel out.
+LONG_WORD = 256
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: A random value for each byte.
@@ -114,7 +117,10 @@ def words(block: Block, kind: np.ndarray) -> Words:
     starts[edges] = inside[1:-1][edges]
     ends[edges - 1] = inside[1:-1][edges - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return Words(start, end, np.searchsorted(start, block.bounds), range_hash(prefix_hash(LETTERS[data]), start, end))
+    hashes = range_hash(prefix_hash(LETTERS[data]), start, end)
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        hashes[i] = int.from_bytes(hashlib.blake2b(data[start[i] : end[i]], digest_size=8).digest())
+    return Words(start, end, np.searchsorted(start, block.bounds), hashes)
 
 
 def window_hash(hashes: np.ndarray, size: int) -> np.ndarray:
