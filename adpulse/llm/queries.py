@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from adpulse.llm.quality import grade_documents
 from adpulse.llm.repeated_text import removal_report
 from adpulse.llm.url_reputation import judge_pages
 
-#: Keys the surrogates of these jobs. Whoever knows it can test guesses, so a deployment sets its own.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "adpulse")
+#: Keys the surrogates of these jobs. Whoever knows it can test guesses, so it is secret; without one, each process draws its own.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
