@@ -214,6 +214,11 @@ def with_noise(samples: list[tuple[bytes, str]], seed: int = 11) -> list[tuple[b
     return samples + noise
 
 
+def without_data(docs: DataFrame) -> DataFrame:
+    """docs with only those words in text that hold neither digit nor @: numbers, addresses and keys say nothing about its language."""
+    return docs.withColumn("text", F.regexp_replace("text", r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+", " "))
+
+
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred and score (the mean probability of lang_pred over all bytes) of each row of docs.
 

@@ -34,7 +34,7 @@ def ids(rows):
 def test_language_drops_noise_and_keeps_short_texts(stage):
     rng = random.Random(1)
     clean = [(i, text, lang) for k, lang in enumerate(SYLLABLES) for i, text in enumerate(sentences(lang, 150, k), 200 * k)]
-    short = [(800, "schuberung ein", None), (801, "kato mireto", "aa"), (801, "kato mireto", "aa")]
+    short = [(800, "schuberung ein", None), (801, "kato mireto", "aa"), (801, "kato mireto", "aa"), (802, "toka mire 4970190306279289 0a4b@x.org token=8fd9898497c475388 reka", "aa")]
     noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz     ", k=n)) for n in (60, 300, 3000)] + [base64.b64encode(rng.randbytes(400)).decode(), "12 34", ""]
     got = stage("language", clean + short + [(910 + i, t, "aa") for i, t in enumerate(noise)] + [NULL])
     assert ids(got) == sorted(r[0] for r in clean + short)
