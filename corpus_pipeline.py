@@ -21,10 +21,10 @@ def drop_undetermined_languages(spark: SparkSession, docs: DataFrame, source_dir
     """Drops documents in no recognisable language: without letters, or taken for random or encoded data by the language model.
 
     The model learns from the documents' own lang column, null values left out; without any, all documents are dropped.
-    Repeated rows are judged alike, as the text alone decides.
+    Numbers, addresses and keys within a text don't count. Repeated rows are judged alike, as the text alone decides.
     """
     sample = language.training_sample(docs.filter(~language.held_out()))
-    found = language.predict(docs, language.fit(language.with_noise(sample) if sample else sample))
+    found = language.predict(language.without_data(docs), language.fit(language.with_noise(sample) if sample else sample))
     rejected = found.filter(F.col("lang_pred") == language.UNDETERMINED).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
