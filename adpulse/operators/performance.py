@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from adpulse.functions import labels as L
 from adpulse.functions.numeric import money, money_sum0, r2, r4, ratio
 
+#: Rows of a campaign, this one included, over which its spend is averaged.
+ROLLING_ROWS = 7
+
 FUNNEL_MEASURES = [
     "total_conversions", "mql_count", "demo_request_count", "trial_count", "closed_won_count",
     "attributed_revenue",
@@ -91,7 +94,7 @@ def acquisition_costs(df: DataFrame) -> DataFrame:
     })
 
 
-def rolling_window(rows: int = 7) -> Window:
+def rolling_window(rows: int = ROLLING_ROWS) -> Window:
     """This row and the ``rows - 1`` before it, per campaign.
 
     Rows are ordered by date, loaded_at and spend (NULLs first); the remaining raw
@@ -105,7 +108,7 @@ def rolling_window(rows: int = 7) -> Window:
     )
 
 
-def rolling_spend(df: DataFrame, rows: int = 7) -> DataFrame:
+def rolling_spend(df: DataFrame, rows: int = ROLLING_ROWS) -> DataFrame:
     """Mean of spend (NULL as 0) over a campaign's last ``rows`` rows, rounded to cents.
 
     The window counts rows, not days, and sums exactly before dividing by the row count.

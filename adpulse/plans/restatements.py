@@ -2,22 +2,27 @@
 
 A load is the set of raw rows whose ``loaded_at`` falls in one period (a
 calendar quarter by default, in UTC). Each load is one distributed Spark job;
-the loop runs over load periods, never over rows. Each committed version is tagged
-with the last loaded_at that it holds. The next run starts from that instant,
-inclusive, since merging a row twice changes nothing; it builds the table anew if
-the rows before that instant have changed.
+the loop runs over load periods, never over rows. Tables are kept in parts by month, and
+a load reads and writes only the months that it changes. Each committed version is tagged
+with the last loaded_at that it holds, from where the next run goes on, and with a digest of its
+source rows. Before a run goes on, it compares that digest with the source as it is now, which reads
+all rows once, and builds the table anew if they have changed. Where loads are only ever
+added, ``check_history=False`` leaves that out, and a small load costs no more than what it touches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adpulse.functions.dates import utc_date
 from adpulse.operators import performance as P
+from adpulse.sources.monthly import MonthlyTable, in_months, month_name, months_of
 from adpulse.sources.raw import RawTables
 from adpulse.sources.store import TableStore
 
@@ -48,25 +53,36 @@ def between(df: DataFrame, since: int | None, until: int | None) -> DataFrame:
     return df if until is None else df.filter(F.col("loaded_at") <= F.timestamp_micros(F.lit(until)))
 
 
-def digest(frames: list[DataFrame], until: int) -> str:
-    """Identifies the rows loaded up to an instant, so that changed history is noticed."""
-    rows = [between(df, None, until).agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for df in frames]
-    return "/".join(f"{n}:{h}" for n, h in rows)
+def digest(frames: list[DataFrame], since: int | None, until: int) -> list[list[int]]:
+    """Count and sum of hashes of each table's rows loaded between two instants; both add up over loads."""
+    sums = F.count("*"), F.coalesce(F.sum(F.xxhash64("*").cast("decimal(38,0)")), F.lit(0))
+    return [[int(x) for x in between(df, since, until).agg(*sums).first()] for df in frames]
 
 
-def progress(store: TableStore, name: str, frames: list[DataFrame], until: int | None) -> int | None:
-    """The last processed loaded_at of a table; None if it must be built anew.
+def progress(store: TableStore, name: str, frames: list[DataFrame], until: int | None, check_history: bool) -> tuple[str | None, dict]:
+    """The version to go on from, with the last loaded_at (upto) and the digest (rows) of what it holds.
 
-    That is so when there is no table yet, when it is already past ``until``, or when
-    the rows that it was built from have changed.
+    There is none if there is no table yet, when it is already past ``until``, or when the rows that it was built from
+    have changed.
     """
     version = store.latest(name)
-    tag = store.tag(name, version) if version else None
-    if not tag:
-        return None
-    upto, seen = tag.split("|")
-    stale = until is not None and int(upto) > until
-    return None if stale or digest(frames, int(upto)) != seen else int(upto)
+    if version:
+        done = json.loads(store.tag(name, version))
+        past = until is not None and done["upto"] > until
+        if not past and not (check_history and digest(frames, None, done["upto"]) != done["rows"]):
+            return version, done
+    return None, {"upto": None, "rows": [[0, 0] for _ in frames]}
+
+
+def advance(done: dict, frames: list[DataFrame], until: int) -> dict:
+    """Progress after the rows up to ``until``: their digest is added to that of the rows before."""
+    new = digest(frames, None if done["upto"] is None else done["upto"] + 1, until)
+    return {"upto": until, "rows": [[n + m, g + h] for (n, g), (m, h) in zip(done["rows"], new)]}
+
+
+def first_new(done: dict, check_history: bool) -> int | None:
+    """Where loads go on. Unless history was checked, more rows may have come with the last instant, so it is taken again."""
+    return done["upto"] + 1 if done["upto"] is not None and check_history else done["upto"]
 
 
 def latest_version_key() -> F.Column:
@@ -90,40 +106,61 @@ def merge_restatements(current: DataFrame | None, load: DataFrame) -> DataFrame:
 
 
 def upsert_restatements(spark: SparkSession, perf: DataFrame, store: TableStore, name: str,
-                        period: str = "quarter") -> DataFrame:
+                        period: str = "quarter", check_history: bool = True) -> DataFrame:
     """Merge every load of ``perf`` into table ``name``, resuming from the last processed loaded_at."""
-    since = progress(store, name, [perf], None)
-    version = store.latest(name) if since is not None else None
-    for low, high in loads(perf, period=period, since=since, until=None):
-        current = store.read(name, version) if version else None
-        version = store.write(merge_restatements(current, between(perf, low, high)), name, tag=f"{high}|{digest([perf], high)}")
-    return store.read(name, version) if version else merge_restatements(None, perf.filter(F.lit(False)))
+    table = MonthlyTable(store, name, perf.select(*PERF_COLUMNS).schema)
+    version, done = progress(store, name, [perf], None, check_history)
+    for low, high in loads(perf, period=period, since=first_new(done, check_history), until=None):
+        load = between(perf, low, high).filter(F.col("date").isNotNull())
+        months = months_of(load, "date")
+        done = advance(done, [perf], high)
+        merged = merge_restatements(table.read(version, months), load)
+        version = table.replace(version, merged, month_name(F.col("date")), months, json.dumps(done))
+    return table.read(version)
+
+
+def months_to_rebuild(counts: DataFrame, touched: set[str], since: int) -> tuple[set[str], set[str]]:
+    """Months whose mart rows change with a load, and those that hold the rows just before them.
+
+    ``counts`` has the rows of each campaign and month (n) and when the latest of them was loaded (newest). A rolling
+    window reaches over the six rows before, in whatever months these are.
+    """
+    order = Window.partitionBy("campaign_id").orderBy("month")
+    sums = counts.withColumn("through", F.sum("n").over(order)).withColumn("before", F.col("through") - F.col("n"))
+    late = F.when(F.col("newest") >= F.timestamp_micros(F.lit(since)), F.col("through"))
+    behind = sums.withColumn("late", F.max(late).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    months = lambda df: {r["month"] for r in df.select("month").distinct().collect()}
+    rebuilt = touched | months(behind.filter(F.col("before") - F.col("late") < P.ROLLING_ROWS - 1))
+    start = F.when(F.col("month").isin(*rebuilt), F.col("before"))
+    ahead = sums.withColumn("start", F.min(start).over(order.rowsBetween(1, Window.unboundedFollowing)))
+    return rebuilt, months(ahead.filter(F.col("start") - F.col("through") < P.ROLLING_ROWS - 1)) - rebuilt
 
 
 def refresh_incrementally(spark: SparkSession, perf: DataFrame, conv: DataFrame, store: TableStore, name: str,
-                          until: dt.datetime | None = None, period: str = "quarter") -> DataFrame:
+                          until: dt.datetime | None = None, period: str = "quarter", check_history: bool = True) -> DataFrame:
     """Keep the performance mart equal to a full rebuild over rows loaded up to ``until``.
 
-    Per load, the campaigns touched by new performance or conversion rows are
-    recomputed from all their rows loaded so far (their rolling windows and funnels
-    may shift anywhere after a late row), and replace those campaigns' rows in the
-    mart; other campaigns' rows are carried over unchanged.
+    Per load, the months of its performance and conversion rows are rebuilt, and those into which the rolling windows
+    of its rows reach. A second table counts rows per campaign and month, which tells these months without reading them.
     """
-    last = None if until is None else perf.sparkSession.range(1).select(F.unix_micros(F.lit(until).cast("timestamp"))).first()[0]
-    since = progress(store, name, [perf, conv], last)
-    version = store.latest(name) if since is not None else None
-    for low, high in loads(perf, conv, period=period, since=since, until=last):
+    last = None if until is None else spark.range(1).select(F.unix_micros(F.lit(until).cast("timestamp"))).first()[0]
+    mart = MonthlyTable(store, name, P.marketing_performance(perf, conv).schema)
+    rows = MonthlyTable(store, f"{name}_rows", StructType.fromDDL("campaign_id long, month string, n long, newest timestamp"))
+    version, done = progress(store, name, [perf, conv], last, check_history)
+    counted = done.get("counts")
+    for low, high in loads(perf, conv, period=period, since=first_new(done, check_history), until=last):
         seen_perf, seen_conv = between(perf, None, high), between(conv, None, high)
-        touched = between(perf, low, high).select("campaign_id").unionByName(between(conv, low, high).select("campaign_id"))
-        touched = touched.filter(F.col("campaign_id").isNotNull()).distinct()
-        if version is None:
-            fresh = P.marketing_performance(seen_perf, seen_conv)
-        else:
-            fresh = P.marketing_performance(seen_perf.join(touched, "campaign_id", "left_semi"), seen_conv.join(touched, "campaign_id", "left_semi"))
-            kept = store.read(name, version).join(touched, "campaign_id", "left_anti")
-            fresh = kept.select(*P.PERFORMANCE_COLUMNS).unionByName(fresh.select(*P.PERFORMANCE_COLUMNS))
-        version = store.write(fresh, name, tag=f"{high}|{digest([perf, conv], high)}")
-    return store.read(name, version) if version else P.marketing_performance(perf.filter(F.lit(False)), conv.filter(F.lit(False)))
+        touched = months_of(between(perf, low, high), "date") | months_of(between(conv, low, high), "conversion_date")
+        of_month = seen_perf.filter(in_months(F.col("date"), touched)).groupBy("campaign_id", month_name(F.col("date")).alias("month"))
+        counts = of_month.agg(F.count("*").alias("n"), F.max("loaded_at").alias("newest"))
+        counted = rows.replace(counted, counts, F.col("month"), touched)
+        rebuilt, before = months_to_rebuild(rows.read(counted), touched, low)
+        fresh = P.marketing_performance(seen_perf.filter(in_months(F.col("date"), rebuilt | before)),
+                                        seen_conv.filter(in_months(F.col("conversion_date"), rebuilt)))
+        fresh = fresh.filter(month_name(F.col("date")).isin(*rebuilt))
+        done = advance(done, [perf, conv], high) | {"counts": counted}
+        version = mart.replace(version, fresh, month_name(F.col("date")), rebuilt, json.dumps(done))
+    return mart.read(version)
 
 
 def _scoped(prefix: str, *parts: str) -> str:
@@ -133,10 +170,10 @@ def _scoped(prefix: str, *parts: str) -> str:
 def upsert_performance_restatements_job(spark, source_dir):
     raw = RawTables(spark, source_dir)
     store = TableStore.default(spark)
-    return upsert_restatements(spark, raw.perf, store, _scoped("perf_current", source_dir))
+    return upsert_restatements(spark, raw.perf, store, _scoped("perf_current_by_month", source_dir))
 
 
 def incremental_performance_refresh_job(spark, source_dir):
     raw = RawTables(spark, source_dir)
     store = TableStore.default(spark)
-    return refresh_incrementally(spark, raw.perf, raw.conv, store, _scoped("perf_mart_incremental", source_dir))
+    return refresh_incrementally(spark, raw.perf, raw.conv, store, _scoped("perf_mart_by_month", source_dir))

@@ -29,6 +29,27 @@ def test_cutoffs_within_one_quarter_and_an_earlier_one(spark, sf0001):
         assert same(rows(got), rows(P.marketing_performance(*part))), until
 
 
+def test_a_small_load_needs_only_the_months_around_it(spark):
+    """Campaign 2 pauses from January to June, so its window reaches over months without rows; campaign 3 has no dates."""
+    when = lambda d: dt.datetime.combine(d, dt.time(6)) + dt.timedelta(days=1)
+    days = [dt.date(2024, 10, 1) + dt.timedelta(days=i) for i in range(330)]
+    spent = [(d, 1, when(d)) for d in days] + [(d, 2, when(d)) for d in days[92:96] + days[262:]] + [(None, 3, when(days[9]))]
+    late = [(dt.date(2025, 1, 20), 2, when(days[-1]) + dt.timedelta(hours=1)), (days[-1], 1, when(days[-1]) + dt.timedelta(hours=1))]
+    schema = "date date, campaign_id long, channel string, source_medium string, impressions long, clicks long, spend double, sessions long, loaded_at timestamp"
+    perf = spark.createDataFrame([(d, c, "LinkedIn", "x", 100, 10, float(i % 13), 5, at) for i, (d, c, at) in enumerate(spent + late)], schema)
+    wins = [(i, d, 1, f"u{i}", "Closed Won", 10.0, when(d)) for i, d in enumerate(days)] + [(999, dt.date(2025, 4, 2), 1, "u", "MQL", None, when(days[-1]))]
+    conv = spark.createDataFrame(wins, "conversion_id long, conversion_date date, campaign_id long, user_id string, conversion_type string, revenue double, loaded_at timestamp")
+    store, name = TableStore.default(spark), "mart_of_small_loads"
+    RS.refresh_incrementally(spark, perf, conv, store, name, until=when(days[-2]))
+    before = {r.month: r.folder for r in store.read(name).collect()}
+    # Of history, only the months that the load touches and their neighbours are still there.
+    near = lambda date: F.date_format(date, "yyyy-MM").isin("2024-12", "2025-01", *(f"2025-0{m}" for m in range(3, 9)))
+    got = RS.refresh_incrementally(spark, perf.filter(near("date")), conv.filter(near("conversion_date")), store, name, check_history=False)
+    assert same(rows(got), rows(P.marketing_performance(perf, conv)))
+    after = {r.month: r.folder for r in store.read(name).collect()}
+    assert {m for m in after if after[m] != before.get(m)} == {"2025-01", "2025-04", "2025-06", "2025-08"}
+
+
 def test_merge_continues_within_a_quarter_and_notices_changed_history(spark, sf0001):
     perf, store = RawTables(spark, sf0001).perf, TableStore.default(spark)
     early = perf.filter("loaded_at <= '2026-01-15'")
