@@ -17,23 +17,45 @@ TURNS = "array<struct<role string, text string>>"
 
 @dataclass(frozen=True)
 class Layout:
-    """fields: the record's shape, as field_paths() shows it. turns: an SQL expression over the variant column `record`."""
+    """fields: the record's own fields, as field_paths() shows them. turns: an SQL expression over the variant column `record`."""
 
     name: str
-    fields: str
+    fields: tuple[str, ...]
     turns: str
 
+    def shapes(self) -> list[str]:
+        """The field paths of records of this layout, without and with an `id`."""
+        return [f"OBJECT<{', '.join(sorted(fields))}>" for fields in (self.fields, (*self.fields, "id"))]
+
 
 def _listed(name: str, role: str, text: str) -> Layout:
     fields = ", ".join(sorted((role, text)))
     turns = f"transform(variant_get(record, '$.{name}', 'array<struct<{role}:string,{text}:string>>'), t -> named_struct('role', t.`{role}`, 'text', t.`{text}`))"
-    return Layout(name, f"OBJECT<{name}: ARRAY<OBJECT<{fields}>>>", turns)
+    return Layout(name, (f"{name}: ARRAY<OBJECT<{fields}>>",), turns)
 
 
 def _paired(*fields: tuple[str, str]) -> Layout:
     names = [f for f, _ in fields]
     each = ", ".join(f"named_struct('role', '{role}', 'text', variant_get(record, '$.{name}', 'string'))" for name, role in fields)
-    return Layout("+".join(names), f"OBJECT<{', '.join(sorted(names))}>", f"array({each})")
+    return Layout("+".join(names), tuple(names), f"array({each})")
+
+
+#: Messages whose content is a list of parts; their texts are joined.
+_IN_PARTS = Layout(
+    "messages in parts",
+    ("messages: ARRAY<OBJECT<content: ARRAY<OBJECT<text, type>>, role>>",),
+    "transform(variant_get(record, '$.messages', 'array<struct<role:string,content:array<struct<text:string>>>>'), "
+    "t -> named_struct('role', t.role, 'text', array_join(t.content.text, '')))",
+)
+
+#: An instruction and what it is about, which may be empty; together they are the user's turn.
+_WITH_INPUT = Layout(
+    "instruction+input+output",
+    ("instruction", "input", "output"),
+    "array(named_struct('role', 'user', 'text', concat_ws('\\n\\n', variant_get(record, '$.instruction', 'string'), "
+    "nullif(variant_get(record, '$.input', 'string'), ''))), "
+    "named_struct('role', 'assistant', 'text', variant_get(record, '$.output', 'string')))",
+)
 
 
 LAYOUTS = (
@@ -43,6 +65,8 @@ LAYOUTS = (
     _paired(("prompt", "user"), ("completion", "assistant")),
     _paired(("instruction", "user"), ("output", "assistant")),
     _paired(("system", "system"), ("prompt", "user"), ("response", "assistant")),
+    _IN_PARTS,
+    _WITH_INPUT,
 )
 
 #: Other names of the canonical roles.
@@ -62,7 +86,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     parsed = records.withColumn("record", F.try_parse_json("record")).withColumn("_shape", F.xxhash64(field_paths(F.col("record"))))
     name, turns = F.when(F.lit(False), F.lit("")), F.when(F.lit(False), F.lit(None).cast(TURNS))
     for layout in layouts:
-        fits = F.col("_shape") == F.xxhash64(F.lit(layout.fields))
+        fits = F.col("_shape").isin(*(F.xxhash64(F.lit(shape)) for shape in layout.shapes()))
         name, turns = name.when(fits, layout.name), turns.when(fits, F.expr(layout.turns).cast(TURNS))
     role = lambda r: F.coalesce(F.element_at(F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair)), r), r, F.lit(""))
     clean = F.transform(turns, lambda t: F.struct(role(t["role"]).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))
@@ -71,7 +95,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
 #: A turn reads <|role|>text<|end|> and a line end. Inside texts, a backslash breaks these marks and those of other
 #: common templates behind their first character; backslashes of the text itself are doubled.
-_CONTROL = r"(\\|<(?=\||/?s>)|\[(?=/?INST\]|/?SYS)|\|(?=>))"
+_CONTROL = r"(\\|<(?=\||/?s>|</?SYS>)|\[(?=/?INST\]|/?SYS)|\|(?=>))"
 _END = "<|end|>\n"
 
 

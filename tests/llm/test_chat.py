@@ -18,6 +18,9 @@ def test_every_layout_survives_the_round_trip(spark):
         3: ({"prompt": TALK[1][1], "response": TALK[2][1]}, TALK[1:3]),
         4: ({"output": TALK[5][1], "instruction": None}, [("user", ""), TALK[5]]),
         5: ({"messages": [{"role": "a|>b", "content": None}, {"role": "assistant", "content": "12"}] * 3000}, [("a|>b", ""), ("assistant", "12")] * 3000),
+        6: ({"id": "x1", "instruction": "Sum up.", "input": "<<SYS>> a <</SYS>>", "output": "b"}, [("user", "Sum up.\n\n<<SYS>> a <</SYS>>"), ("assistant", "b")]),
+        7: ({"instruction": "Go on.", "input": "", "output": None}, [("user", "Go on."), ("assistant", "")]),
+        8: ({"id": 8, "messages": [{"role": r, "content": [{"type": "text", "text": t}, {"type": "text", "text": "!"}]} for r, t in TALK]}, [(r, t + "!") for r, t in TALK]),
     }
     rows = [(i, json.dumps(r)) for i, (r, _) in records.items()]
     df = format_conversations(spark.createDataFrame(rows, "conv_id long, record string"))
@@ -27,6 +30,7 @@ def test_every_layout_survives_the_round_trip(spark):
         want = len(turns), digest("".join(f"{role}\n{t}\n" for role, t in turns)), len(loss), digest(loss)
         assert tuple(r)[1:5] == want, r.conv_id
     text = "".join(s.text for s in df.filter("conv_id = 1").first().segments)
+    assert "<<SYS>>" not in "".join(s.text for s in df.filter("conv_id = 6").first().segments)
     assert "</s>" not in text and "[INST]" not in text and text.count("<|end|>") == len(TALK)
 
 
