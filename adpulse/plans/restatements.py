@@ -18,7 +18,6 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from adpulse.functions.dates import utc_date
 from adpulse.operators import performance as P
@@ -145,7 +144,6 @@ def refresh_incrementally(spark: SparkSession, perf: DataFrame, conv: DataFrame,
     """
     last = None if until is None else spark.range(1).select(F.unix_micros(F.lit(until).cast("timestamp"))).first()[0]
     mart = MonthlyTable(store, name, P.marketing_performance(perf, conv).schema)
-    rows = MonthlyTable(store, f"{name}_rows", StructType.fromDDL("campaign_id long, month string, n long, newest timestamp"))
     version, done = progress(store, name, [perf, conv], last, check_history)
     counted = done.get("counts")
     for low, high in loads(perf, conv, period=period, since=first_new(done, check_history), until=last):
@@ -153,8 +151,10 @@ def refresh_incrementally(spark: SparkSession, perf: DataFrame, conv: DataFrame,
         touched = months_of(between(perf, low, high), "date") | months_of(between(conv, low, high), "conversion_date")
         of_month = seen_perf.filter(in_months(F.col("date"), touched)).groupBy("campaign_id", month_name(F.col("date")).alias("month"))
         counts = of_month.agg(F.count("*").alias("n"), F.max("loaded_at").alias("newest"))
-        counted = rows.replace(counted, counts, F.col("month"), touched)
-        rebuilt, before = months_to_rebuild(rows.read(counted), touched, low)
+        if counted:
+            counts = counts.unionByName(store.read(f"{name}_rows", counted).filter(~F.col("month").isin(*touched)))
+        counted = store.write(counts, f"{name}_rows")
+        rebuilt, before = months_to_rebuild(store.read(f"{name}_rows", counted), touched, low)
         fresh = P.marketing_performance(seen_perf.filter(in_months(F.col("date"), rebuilt | before)),
                                         seen_conv.filter(in_months(F.col("conversion_date"), rebuilt)))
         fresh = fresh.filter(month_name(F.col("date")).isin(*rebuilt))
