@@ -24,28 +24,42 @@ def latest_key():
     )
 
 
-def latest_customer_status(crm: DataFrame) -> DataFrame:
-    """One row per customer: their latest status change, its MRR and segment, and change count.
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each customer's latest change, with the sum of status_events; parts of the changes can be reduced first.
 
     ``max(struct)`` is a partial aggregate, so a customer with many changes costs one
     row per map task in the shuffle.
     """
-    agg = identified_changes(crm).groupBy("user_id").agg(
-        F.max(latest_key()).alias("last"),
-        F.count(F.lit(1)).cast("bigint").alias("status_events"),
-    )
-    status = F.col("last.status")
+    agg = changes.groupBy("user_id").agg(F.max(latest_key()).alias("last"), F.sum("status_events").alias("status_events"))
     return agg.select(
         "user_id",
         F.col("last.d").alias("status_change_date"),
-        status.alias("customer_status"),
+        F.col("last.status").alias("customer_status"),
         F.col("last.mrr").alias("monthly_recurring_revenue"),
+        F.col("last.loaded_at").alias("loaded_at"),
+        "status_events",
+    )
+
+
+def current_status(latest: DataFrame) -> DataFrame:
+    """What is told of each customer from their latest change."""
+    status = F.col("customer_status")
+    return latest.select(
+        "user_id",
+        "status_change_date",
+        "customer_status",
+        "monthly_recurring_revenue",
         L.customer_segment(status).alias("customer_segment"),
         L.is_paying(status).alias("is_paying_customer"),
         "status_events",
     )
 
 
+def latest_customer_status(crm: DataFrame) -> DataFrame:
+    """One row per customer: their latest status change, its MRR and segment, and change count."""
+    return current_status(latest_changes(identified_changes(crm).withColumn("status_events", F.lit(1).cast("bigint"))))
+
+
 def mrr_by_status_month(crm: DataFrame) -> DataFrame:
     """Month-end customers and MRR by the status each customer holds at the month's end.
 

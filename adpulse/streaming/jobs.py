@@ -1,9 +1,7 @@
 """Streaming versions of the daily funnel, current customer status and budget pacing.
 
-Each job is a stateful streaming aggregation (state keyed by day-campaign,
-customer or day-campaign-channel, with no watermark, so no late row is ever
-dropped) in update mode. The changed aggregates of each micro-batch are
-upserted into a store table. Pacing additionally recomputes the month-to-date
+Each job merges its micro-batches into a store table that holds the counts, sums or latest change of every key so far.
+These don't depend on the order in which rows arrive, so no late row is ever dropped. Pacing additionally recomputes the month-to-date
 figures of every (campaign, month) a batch touched, so a late row updates its
 day and all later days of that month.
 """
@@ -17,11 +15,10 @@ from adpulse.operators import customers as CU
 from adpulse.operators import pacing as PC
 from adpulse.operators import performance as P
 from adpulse.sources.store import TableStore
-from adpulse.functions import labels as L
-from adpulse.streaming.tables import epoch_tag, run_available, same_key, upsert_batch
+from adpulse.functions.numeric import money
+from adpulse.streaming.tables import epoch_tag, merge_batch, run_available, same_key, upsert_batch
 
 FUNNEL_KEYS = ["date", "campaign_id"]
-STATUS_KEYS = ["user_id"]
 DAILY_KEYS = ["date", "campaign_id", "channel"]
 MONTH_KEYS = ["campaign_id", "budget_month"]
 
@@ -37,33 +34,18 @@ def stream_daily_funnel(events: DataFrame, store: TableStore, name: str, checkpo
     return store.read(name)
 
 
-def customer_state(events: DataFrame) -> DataFrame:
-    """Streaming-safe per-customer state: latest change and number of changes."""
-    agg = CU.identified_changes(events).groupBy("user_id").agg(
-        F.max(CU.latest_key()).alias("last"),
-        F.count(F.lit(1)).cast("bigint").alias("status_events"),
-    )
-    return agg
-
-
 def stream_customer_status(events: DataFrame, store: TableStore, name: str, checkpoint: str) -> DataFrame:
-    """Keep ``name`` equal to the latest status per customer; older late rows never win."""
+    """Keep ``name`` equal to the latest status per customer; older late rows never win.
+
+    The table also keeps when the latest change was loaded, which decides between changes of one day.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        status = F.col("last.status")
-        rows = batch.select(
-            "user_id",
-            F.col("last.d").alias("status_change_date"),
-            status.alias("customer_status"),
-            F.col("last.mrr").alias("monthly_recurring_revenue"),
-            L.customer_segment(status).alias("customer_segment"),
-            L.is_paying(status).alias("is_paying_customer"),
-            "status_events",
-        )
-        upsert_batch(store, name, STATUS_KEYS, rows, epoch_id)
+        changes = CU.identified_changes(batch).withColumn("status_events", F.lit(1).cast("bigint"))
+        merge_batch(store, name, changes, CU.latest_changes, epoch_id)
 
-    run_available(customer_state(events), handle, checkpoint)
-    return store.read(name)
+    run_available(events, handle, checkpoint)
+    return CU.current_status(store.read(name))
 
 
 def stream_budget_pacing(events: DataFrame, budgets: DataFrame, store: TableStore, name: str,

@@ -1,13 +1,14 @@
-"""Micro-batch upserts into table-store tables, exactly once per epoch.
+"""Tables kept current by micro-batches, exactly once per epoch.
 
-Each micro-batch's changed rows replace the rows with the same key (keys match
-NULL to NULL) and the new version is committed tagged with the epoch id. A
-restart replays at most the last uncommitted epoch; an epoch already committed
-is skipped, so nothing is counted twice.
+A table holds all that is known of each key, so it is also the state of its stream: a micro-batch is reduced to
+what it adds, merged with the table (keys match NULL to NULL) and committed as a new version, tagged with the epoch
+id. A restart replays at most the last uncommitted epoch; an epoch already committed is skipped, so nothing is
+counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,15 @@ from adpulse.sources.schemas import RAW_TABLES
 from adpulse.sources.store import TableStore
 
 
-def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A raw feed folder read as a stream with the table's declared schema."""
-    return (
-        spark.readStream.schema(RAW_TABLES[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A raw feed folder read as a stream with the table's declared schema.
+
+    By default each micro-batch takes all files that are waiting, so a backlog costs one merge, however many files it has.
+    """
+    reader = spark.readStream.schema(RAW_TABLES[table])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def same_key(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -42,6 +45,19 @@ def epoch_tag(epoch_id: int) -> str:
     return f"epoch={epoch_id}"
 
 
+def merge_batch(store: TableStore, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], epoch_id: int) -> bool:
+    """Apply one micro-batch unless its epoch is already committed; returns whether it ran.
+
+    ``merge`` reduces rows to one per key. It gets those of the table together with the new ones, and must give the same
+    result however the rows are divided into batches.
+    """
+    if store.latest(name, tag=epoch_tag(epoch_id)) is not None:
+        return False
+    known = store.read(name).select(*rows.columns).unionByName(rows) if store.exists(name) else rows
+    store.write(merge(known), name, tag=epoch_tag(epoch_id))
+    return True
+
+
 def upsert_batch(store: TableStore, name: str, keys: list[str], changed: DataFrame, epoch_id: int) -> bool:
     """Apply one micro-batch unless its epoch is already committed; returns whether it ran."""
     if store.latest(name, tag=epoch_tag(epoch_id)) is not None:
