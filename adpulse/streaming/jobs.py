@@ -52,27 +52,29 @@ def stream_budget_pacing(events: DataFrame, budgets: DataFrame, store: TableStor
                          checkpoint: str) -> DataFrame:
     """Keep ``name`` equal to the pacing mart over every performance row streamed so far."""
     daily_name = f"{name}_daily"
-    daily = events.groupBy(*DAILY_KEYS).agg(
-        F.sum(F.coalesce(F.col("spend"), F.lit(0.0)).cast("decimal(18,2)")).alias("daily_spend_exact")
-    )
+    exact = "decimal(28,2)"
+
+    def add_up(days: DataFrame) -> DataFrame:
+        return days.groupBy(*DAILY_KEYS).agg(F.sum("daily_spend_exact").cast(exact).alias("daily_spend_exact"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if store.latest(name, tag=epoch_tag(epoch_id)) is not None:
             return
-        upsert_batch(store, daily_name, DAILY_KEYS, batch, epoch_id)
-        all_days = store.read(daily_name).withColumns({
+        spend = money(F.coalesce(F.col("spend"), F.lit(0.0))).alias("daily_spend_exact")
+        merge_batch(store, daily_name, batch.select(*DAILY_KEYS, spend), add_up, epoch_id)
+        days = store.read(daily_name).withColumns({
             "budget_month": F.trunc("date", "month"),
+            "daily_actual_spend": F.col("daily_spend_exact").cast("double"),
         })
-        touched = batch.select("campaign_id", F.trunc("date", "month").alias("budget_month")).distinct()
-        affected = all_days.join(touched, same_key(all_days, touched, MONTH_KEYS), "left_semi")
-        rows = PC.pacing_from_daily(
-            affected.withColumn("daily_actual_spend", F.col("daily_spend_exact").cast("double")), budgets
-        )
-        current = store.read(name) if store.exists(name) else None
-        if current is not None:
+        if store.exists(name):
+            touched = batch.select("campaign_id", F.trunc("date", "month").alias("budget_month")).distinct()
+            affected = days.join(touched, same_key(days, touched, MONTH_KEYS), "left_semi")
+            current = store.read(name)
             current = current.join(touched, same_key(current, touched, MONTH_KEYS), "left_anti")
-            rows = current.unionByName(rows)
+            rows = current.unionByName(PC.pacing_from_daily(affected, budgets))
+        else:
+            rows = PC.pacing_from_daily(days, budgets)
         store.write(rows, name, tag=epoch_tag(epoch_id))
 
-    run_available(daily, handle, checkpoint)
+    run_available(events, handle, checkpoint)
     return store.read(name)
