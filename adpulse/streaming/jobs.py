@@ -16,21 +16,27 @@ from adpulse.operators import pacing as PC
 from adpulse.operators import performance as P
 from adpulse.sources.store import TableStore
 from adpulse.functions.numeric import money
-from adpulse.streaming.tables import epoch_tag, merge_batch, run_available, same_key, upsert_batch
+from adpulse.streaming.tables import epoch_tag, merge_batch, run_available, same_key
 
 FUNNEL_KEYS = ["date", "campaign_id"]
 DAILY_KEYS = ["date", "campaign_id", "channel"]
 MONTH_KEYS = ["campaign_id", "budget_month"]
 
 
+def merge_funnels(days: DataFrame) -> DataFrame:
+    """The daily funnel of several parts of the conversions, from the daily funnel of each."""
+    counts = {c: F.sum(c).alias(c) for c in P.FUNNEL_MEASURES}
+    counts["attributed_revenue"] = F.sum(money("attributed_revenue")).cast("double").alias("attributed_revenue")
+    return days.groupBy(*FUNNEL_KEYS).agg(*counts.values())
+
+
 def stream_daily_funnel(events: DataFrame, store: TableStore, name: str, checkpoint: str) -> DataFrame:
     """Keep ``name`` equal to the daily funnel of every conversion row streamed so far."""
-    funnel = P.daily_funnel(events)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        upsert_batch(store, name, FUNNEL_KEYS, batch, epoch_id)
+        merge_batch(store, name, P.daily_funnel(batch), merge_funnels, epoch_id)
 
-    run_available(funnel, handle, checkpoint)
+    run_available(events, handle, checkpoint)
     return store.read(name)
 
 

@@ -32,15 +32,6 @@ def same_key(left: DataFrame, right: DataFrame, keys: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def replace_keys(current: DataFrame | None, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """``current`` with the rows of ``changed`` keys replaced by ``changed``."""
-    if current is None:
-        return changed
-    stale = changed.select(*keys).distinct()
-    kept = current.join(stale, same_key(current, stale, keys), "left_anti")
-    return kept.unionByName(changed.select(*current.columns))
-
-
 def epoch_tag(epoch_id: int) -> str:
     return f"epoch={epoch_id}"
 
@@ -58,15 +49,6 @@ def merge_batch(store: TableStore, name: str, rows: DataFrame, merge: Callable[[
     return True
 
 
-def upsert_batch(store: TableStore, name: str, keys: list[str], changed: DataFrame, epoch_id: int) -> bool:
-    """Apply one micro-batch unless its epoch is already committed; returns whether it ran."""
-    if store.latest(name, tag=epoch_tag(epoch_id)) is not None:
-        return False
-    current = store.read(name) if store.exists(name) else None
-    store.write(replace_keys(current, changed, keys), name, tag=epoch_tag(epoch_id))
-    return True
-
-
 def run_available(df: DataFrame, handler, checkpoint: str, output_mode: str = "update") -> None:
     """Process everything available now in micro-batches, then stop."""
     query = (

@@ -28,7 +28,7 @@ def made_up(table, rng):
     return rng.choice([None, "a", "b", "c"]), day, rng.choice(["Active", "Churned", "Trial"]), rng.choice([None, 5, 9]), loaded
 
 
-@pytest.mark.parametrize("table", ["crm_events_raw", "marketing_perf_raw"])
+@pytest.mark.parametrize("table", ["conversion_raw", "crm_events_raw", "marketing_perf_raw"])
 def test_parts_of_a_feed_add_up(spark, tmp_path, table):
     rng = random.Random(3)
     budgets = spark.createDataFrame([(dt.date(2025, m, 1), c, "x", 50.0) for m in (1, 2) for c in (1, 2)], CAMPAIGN_BUDGETS_DIM)
