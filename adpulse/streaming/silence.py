@@ -80,6 +80,7 @@ def silences(feed: DataFrame, silent_days: int = SILENT_DAYS) -> DataFrame:
 def stream_silent_campaigns(feed: DataFrame, budgets: DataFrame, store: TableStore, name: str, checkpoint: str) -> DataFrame:
     """Adds the alerts of campaigns with a budget for the month of the alert to table ``name``, one version per batch with alerts."""
     funded = budgets.filter("monthly_allocated_budget > 0").select("campaign_id", F.col("budget_month").alias("month")).distinct()
+    funded = funded.hint("merge")  # budgets grow with the campaigns, so no batch may send them through the driver
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if store.latest(name, tag=epoch_tag(epoch_id)) is None:

@@ -42,3 +42,13 @@ def test_alerts_equal_a_plain_search(spark, tmp_path):
         got = [tuple(r) for r in stream_silent_campaigns(read_feed(spark, feed, "marketing_perf_raw"), money, store, "alerts", f"{tmp_path}/checkpoint").collect()]
         assert len(got) == len(set(got)) and set(got) == plain(rows[:b], budgets), b
     assert len(got) > 20
+
+
+def test_waiting_files_may_lie_in_any_order(spark, tmp_path):
+    row = lambda day, campaign: (DAY + dt.timedelta(day), campaign, "Google Ads", "x", None, None, 5.0, None, dt.datetime.combine(DAY + dt.timedelta(day + 1), dt.time(9)))
+    feed = f"{tmp_path}/feed"
+    for rows in [[row(day, 1) for day in range(25)], [row(day, 2) for day in range(3)]]:  # the file with the later rows comes first
+        spark.createDataFrame(rows, MARKETING_PERF_RAW).coalesce(1).write.mode("append").parquet(feed)
+    money = spark.createDataFrame([(DAY, c, "x", 10.0) for c in (1, 2)], CAMPAIGN_BUDGETS_DIM)
+    alerts = stream_silent_campaigns(read_feed(spark, feed, "marketing_perf_raw"), money, TableStore(spark, f"{tmp_path}/store"), "alerts", f"{tmp_path}/checkpoint")
+    assert [tuple(r) for r in alerts.collect()] == [(2, DAY + dt.timedelta(2), DAY + dt.timedelta(6))]
