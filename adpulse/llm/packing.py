@@ -11,10 +11,12 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,11 +85,14 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
     Returns doc_id, piece, start, length and ids (little-endian unsigned 32-bit). A null or empty text is the end token
     alone. Of a cut document only the first piece may be shorter than `capacity`. Rows are handled one by one, so
     repeated rows give repeated pieces; other columns are ignored. The tokenizer file must exist on every executor.
+    Two more columns tell which task cut a piece (task) and how many of the same length it had cut before (nth); they
+    belong together only within one stored table.
     """
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(tokenizer_file)
+        task, cut_before = TaskContext.get().partitionId(), defaultdict(count)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = []
@@ -96,11 +101,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
                     ids = encoder.encode(text or "") + end
                     n = len(ids) // 4
                     edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                    rows += [(doc_id, i, a, b - a, ids[4 * a : 4 * b]) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+                    rows += [(doc_id, i, a, b - a, ids[4 * a : 4 * b], task, next(cut_before[b - a])) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    names, types = ["doc_id", "piece", "start", "length", "ids"], [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    names = ["doc_id", "piece", "start", "length", "ids", "task", "nth"]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
+    schema = "doc_id long, piece int, start long, length long, ids binary, task int, nth long"
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
 
 
 def plan_places(histogram: Iterable[tuple[int, int]], capacity: int = CAPACITY) -> np.ndarray:
@@ -131,6 +138,15 @@ def plan_places(histogram: Iterable[tuple[int, int]], capacity: int = CAPACITY)
     return np.array(places, np.int64).reshape(-1, 6)
 
 
+def places_of(plan: np.ndarray, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of pieces, given by their length and their rank among all pieces of that length."""
+    rows = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
+    keys = rows[:, 0] << 44 | rows[:, 1]
+    _, first_rank, _, first, each, offset = rows[np.searchsorted(keys, length << 44 | rank, "right") - 1].T
+    nth = rank - first_rank
+    return first + nth // each, offset + nth % each * length
+
+
 def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Adds sequence_id and offset to pieces (doc_id, piece, length and any other columns), gapless from offset 0.
 
@@ -151,26 +167,42 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ranked = ranked.select(*pieces.columns, (F.col("_rank") + F.col("_before")).cast("long").alias("_rank"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = plan.value[np.lexsort((plan.value[:, 1], plan.value[:, 0]))]
-        keys = rows[:, 0] << 44 | rows[:, 1]
         for batch in batches:
-            length, rank = (batch.column(c).to_numpy() for c in ("length", "_rank"))
-            _, first_rank, _, first, each, offset = rows[np.searchsorted(keys, length << 44 | rank, "right") - 1].T
-            nth = rank - first_rank
+            places = places_of(plan.value, *(batch.column(c).to_numpy() for c in ("length", "_rank")))
             columns = [c for name, c in zip(batch.schema.names, batch.columns) if name != "_rank"]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(first + nth // each), pa.array(offset + nth % each * length)], names)
+            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, places)], names)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Packs documents into sequences; the ids of a sequence, in order of offset, are one training example."""
-    return assign_sequences(materialize(tokenized_pieces(docs, tokenizer_file, capacity), "pieces"), capacity)
+    """Packs documents into sequences; the ids of a sequence, in order of offset, are one training example.
+
+    Ids are stored once and never shuffled: only the pieces of each task and length are counted, and each task's pieces
+    rank after those of the tasks before it. These counts take 8 * `capacity` bytes for each task that cut texts.
+    """
+    pieces = materialize(tokenized_pieces(docs, tokenizer_file, capacity), "pieces")
+    task, length, n = (c.to_numpy() for c in pieces.groupBy("task", "length").count().toArrow().columns)
+    ranks = np.zeros((task.max(initial=-1) + 2, capacity + 1), np.int64)
+    ranks[task + 1, length] = n
+    ranks = ranks.cumsum(axis=0)
+    histogram = [(i, int(ranks[-1, i])) for i in np.flatnonzero(ranks[-1]).tolist()]
+    shared = pieces.sparkSession.sparkContext.broadcast((ranks[:-1], plan_places(histogram, capacity)))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, plan = shared.value
+        for batch in batches:
+            task, length, nth = (batch.column(c).to_numpy() for c in ("task", "length", "nth"))
+            places = places_of(plan, length, before[task, length] + nth)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], *map(pa.array, places)], names)
+
+    names = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+    return pieces.mapInArrow(place, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
 
 
 def packing_report(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Where each piece of each document goes, with a CRC-32 of its ids in their place."""
-    pieces = tokenized_pieces(docs, tokenizer_file, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = tokenized_pieces(docs, tokenizer_file, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids", "task", "nth")
     placed = assign_sequences(materialize(pieces, "piece-lengths"), capacity)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -56,6 +56,20 @@ def test_sequences_hold_every_document_once(spark, documents, tokenizer_file):
         assert all(len(ids) == 32 for _, _, ids in pieces[1:])
 
 
+def test_packing_fills_sequences_from_all_tasks_without_shuffling_ids(spark, documents, tokenizer_file):
+    docs = documents([(i, "word " * (i % 7), None) for i in range(300)]).repartition(5)
+    packed = pack_documents(docs, tokenizer_file, capacity=32)
+    assert "Exchange" not in packed._jdf.queryExecution().executedPlan().toString()
+    rows, filled = packed.collect(), defaultdict(int)
+    assert sorted(r.doc_id for r in rows) == list(range(300))
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled[r.sequence_id]
+        filled[r.sequence_id] += r.length
+    assert max(filled.values()) == 32
+    assert len(filled) == -(-sum(r.length for r in rows) // 32)
+    assert pack_documents(documents([]), tokenizer_file).collect() == []
+
+
 def test_report_of_an_empty_table_is_empty(documents, tokenizer_file):
     assert packing_report(documents([]), tokenizer_file).collect() == []
 
