@@ -25,9 +25,10 @@ def dedupe_conversions(conv: DataFrame) -> DataFrame:
     """The current version of each conversion: its latest-loaded row.
 
     Ties on loaded_at go to the greatest revenue, then type, date, campaign and user
-    (NULL lowest), which is the order of ``max`` over a struct.
+    (NULL lowest), which is the order of ``max`` over a struct. Few rows share an id, so they are sorted once, after the
+    shuffle, and not before it too.
     """
-    latest = conv.filter(F.col("conversion_id").isNotNull()).groupBy("conversion_id").agg(
+    latest = conv.filter(F.col("conversion_id").isNotNull()).repartition("conversion_id").groupBy("conversion_id").agg(
         F.max(F.struct(
             F.col("loaded_at").alias("loaded_at"),
             F.col("revenue").alias("revenue"),

@@ -95,12 +95,13 @@ def merge_restatements(current: DataFrame | None, load: DataFrame) -> DataFrame:
     """Upsert a load into the current table: one row per (date, campaign), the latest reported version.
 
     ``max`` over the pick key is associative, commutative and idempotent, so loads can
-    be merged in any grouping and replayed without effect.
+    be merged in any grouping and replayed without effect. Few rows share a key, so they are sorted once, after the
+    shuffle, and not before it too.
     """
     rows = load.filter(F.col("date").isNotNull()).select(*PERF_COLUMNS)
     if current is not None:
         rows = current.select(*PERF_COLUMNS).unionByName(rows)
-    picked = rows.groupBy("date", "campaign_id").agg(F.max(latest_version_key()).alias("r"))
+    picked = rows.repartition("date", "campaign_id").groupBy("date", "campaign_id").agg(F.max(latest_version_key()).alias("r"))
     return picked.select(*[F.col(f"r.{c}").alias(c) for c in PERF_COLUMNS])
 
 

@@ -1,7 +1,7 @@
 """Landing jobs: read a feed with its declared schema, quarantine invalid rows, drop exact repeats.
 
-A row's broken rules are collected into an array column in one pass; rows with
-none are valid. The landed table and the quarantine are each written as a new
+Rows that break no rule are valid; the broken rules of the others are collected
+into an array column. The landed table and the quarantine are each written as a new
 version of a table-store table, so a rerun or a resumed run replaces them
 whole and never duplicates rows.
 """
@@ -9,6 +9,7 @@ whole and never duplicates rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,10 +68,8 @@ def check_rules(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
 
 
 def land(df: DataFrame, checks: list[tuple[str, Column]]) -> Landing:
-    checked = check_rules(df, checks)
-    valid = checked.filter(F.size("broken_rules") == 0).drop("broken_rules").distinct()
-    quarantine = checked.filter(F.size("broken_rules") > 0)
-    return Landing(valid, quarantine)
+    invalid = reduce(Column.__or__, [F.coalesce(cond, F.lit(False)) for _, cond in checks])
+    return Landing(df.filter(~invalid).distinct(), check_rules(df.filter(invalid), checks))
 
 
 def land_budgets(df: DataFrame) -> Landing:

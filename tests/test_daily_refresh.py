@@ -10,6 +10,7 @@ from adpulse.plans import refresh as R
 from adpulse.plans.restatements import merge_restatements
 from adpulse.sources.ingest import land, rules
 from adpulse.sources.raw import RawTables
+from adpulse.sources.schemas import RAW_TABLES
 from adpulse.sources.store import TableStore
 
 
@@ -74,3 +75,17 @@ def test_a_failed_check_publishes_nothing(spark, odd, sf0001, store, monkeypatch
             DR.run_daily_refresh(spark, sf0001, store)
     assert shown(store) == before
     assert rows(DR.run_daily_refresh(spark, sf0001, store)) != before
+
+
+def test_picking_current_rows_sorts_them_once(spark):
+    perf = spark.createDataFrame([], RAW_TABLES["marketing_perf_raw"])
+    conv = spark.createDataFrame([], RAW_TABLES["conversion_raw"])
+    for current in (merge_restatements(None, perf), A.dedupe_conversions(conv)):
+        plan = current._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Sort [") == 1 and plan.count("Exchange ") == 1
+
+
+def test_landing_filters_by_plain_conditions(spark):
+    for name in ("marketing_perf_raw", "conversion_raw", "crm_events_raw"):
+        landed = land(spark.createDataFrame([], RAW_TABLES[name]), rules(name)).landed
+        assert "lambda" not in landed._jdf.queryExecution().optimizedPlan().toString()
