@@ -15,33 +15,53 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.dates import utc_date
+from adpulse.functions.dates import month_start, utc_date
 from adpulse.operators import performance as P
-from adpulse.sources.monthly import MonthlyTable, in_months, month_name, months_of
+from adpulse.sources.monthly import UNDATED, MonthlyTable, in_months, month_name
 from adpulse.sources.raw import RawTables
 from adpulse.sources.store import TableStore
 
 PERF_COLUMNS = ["date", "campaign_id", "channel", "source_medium", "impressions", "clicks", "spend", "sessions", "loaded_at"]
 
 
-def load_period(ts: F.Column, period: str = "quarter") -> F.Column:
+def load_period(ts: Column, period: str = "quarter") -> Column:
     """First day (UTC) of the load period containing ``ts``."""
     return F.trunc(utc_date(ts), period)
 
 
-def loads(*frames: DataFrame, period: str, since: int | None, until: int | None) -> list[tuple[int, int]]:
-    """First and last loaded_at (in microseconds) of each load between two instants, both inclusive, in order."""
-    found: dict[dt.date, tuple[int, int]] = {}
-    at = F.unix_micros("loaded_at")
-    for df in frames:
-        for p, low, high in between(df, since, until).groupBy(load_period(F.col("loaded_at"), period)).agg(F.min(at), F.max(at)).collect():
-            if p is not None:
-                known = found.get(p, (low, high))
-                found[p] = (min(low, known[0]), max(high, known[1]))
+class Load(NamedTuple):
+    """The rows of one load period: their first and last loaded_at, their months, and what they add to the digest."""
+
+    low: int
+    high: int
+    months: set[str]
+    rows: list[list[int]]
+
+
+def loads(sources: list[tuple[DataFrame, str]], done: dict, period: str, until: int | None, check_history: bool) -> list[Load]:
+    """The loads after those that are ``done``, in order, found in one scan of each table.
+
+    ``sources`` are tables with the name of their date column. Instants are in microseconds, both ends inclusive.
+    """
+    found: dict[dt.date, Load] = {}
+    at, upto = F.unix_micros("loaded_at"), done["upto"]
+    new = F.lit(True) if upto is None else at > upto
+    for i, (df, date) in enumerate(sources):
+        arrived = between(df, first_new(done, check_history), until)
+        groups = arrived.groupBy(load_period(F.col("loaded_at"), period).alias("load"), month_start(F.col(date)).alias("month")).agg(
+            F.min(at).alias("low"), F.max(at).alias("high"), F.count_if(new).alias("n"),
+            hash_sum(F.when(new, F.xxhash64(*df.columns))).alias("hash"))
+        for r in groups.filter(F.col("load").isNotNull()).withColumn("month", month_name(F.col("month"))).collect():
+            known = found.get(r["load"], Load(r["low"], r["high"], set(), [[0, 0] for _ in sources]))
+            known.months.add(r["month"])
+            known.rows[i][0] += r["n"]
+            known.rows[i][1] += int(r["hash"])
+            found[r["load"]] = known._replace(low=min(r["low"], known.low), high=max(r["high"], known.high))
     return [found[p] for p in sorted(found)]
 
 
@@ -52,10 +72,13 @@ def between(df: DataFrame, since: int | None, until: int | None) -> DataFrame:
     return df if until is None else df.filter(F.col("loaded_at") <= F.timestamp_micros(F.lit(until)))
 
 
-def digest(frames: list[DataFrame], since: int | None, until: int) -> list[list[int]]:
-    """Count and sum of hashes of each table's rows loaded between two instants; both add up over loads."""
-    sums = F.count("*"), F.coalesce(F.sum(F.xxhash64("*").cast("decimal(38,0)")), F.lit(0))
-    return [[int(x) for x in between(df, since, until).agg(*sums).first()] for df in frames]
+def hash_sum(hashes: Column) -> Column:
+    return F.coalesce(F.sum(hashes.cast("decimal(38,0)")), F.lit(0))
+
+
+def digest(frames: list[DataFrame], until: int) -> list[list[int]]:
+    """Count and sum of hashes of each table's rows loaded up to an instant; both add up over loads."""
+    return [[int(x) for x in between(df, None, until).agg(F.count("*"), hash_sum(F.xxhash64("*"))).first()] for df in frames]
 
 
 def progress(store: TableStore, name: str, frames: list[DataFrame], until: int | None, check_history: bool) -> tuple[str | None, dict]:
@@ -68,15 +91,14 @@ def progress(store: TableStore, name: str, frames: list[DataFrame], until: int |
     if version:
         done = json.loads(store.tag(name, version))
         past = until is not None and done["upto"] > until
-        if not past and not (check_history and digest(frames, None, done["upto"]) != done["rows"]):
+        if not past and not (check_history and digest(frames, done["upto"]) != done["rows"]):
             return version, done
     return None, {"upto": None, "rows": [[0, 0] for _ in frames]}
 
 
-def advance(done: dict, frames: list[DataFrame], until: int) -> dict:
-    """Progress after the rows up to ``until``: their digest is added to that of the rows before."""
-    new = digest(frames, None if done["upto"] is None else done["upto"] + 1, until)
-    return {"upto": until, "rows": [[n + m, g + h] for (n, g), (m, h) in zip(done["rows"], new)]}
+def advance(done: dict, load: Load) -> dict:
+    """Progress after a load: its digest is added to that of the rows before."""
+    return {"upto": load.high, "rows": [[n + m, g + h] for (n, g), (m, h) in zip(done["rows"], load.rows)]}
 
 
 def first_new(done: dict, check_history: bool) -> int | None:
@@ -84,7 +106,7 @@ def first_new(done: dict, check_history: bool) -> int | None:
     return done["upto"] + 1 if done["upto"] is not None and check_history else done["upto"]
 
 
-def latest_version_key() -> F.Column:
+def latest_version_key() -> Column:
     """Pick order for one campaign-day: newest load, then greatest spend, clicks, impressions, sessions, labels."""
     return F.struct(*[F.col(c).alias(c) for c in
                       ["loaded_at", "spend", "clicks", "impressions", "sessions", "channel", "source_medium", "date",
@@ -110,11 +132,10 @@ def upsert_restatements(spark: SparkSession, perf: DataFrame, store: TableStore,
     """Merge every load of ``perf`` into table ``name``, resuming from the last processed loaded_at."""
     table = MonthlyTable(store, name, perf.select(*PERF_COLUMNS).schema)
     version, done = progress(store, name, [perf], None, check_history)
-    for low, high in loads(perf, period=period, since=first_new(done, check_history), until=None):
-        load = between(perf, low, high).filter(F.col("date").isNotNull())
-        months = months_of(load, "date")
-        done = advance(done, [perf], high)
-        merged = merge_restatements(table.read(version, months), load)
+    for load in loads([(perf, "date")], done, period, None, check_history):
+        months = load.months - {UNDATED}
+        done = advance(done, load)
+        merged = merge_restatements(table.read(version, months), between(perf, load.low, load.high))
         version = table.replace(version, merged, month_name(F.col("date")), months, json.dumps(done))
     return table.read(version)
 
@@ -147,19 +168,18 @@ def refresh_incrementally(spark: SparkSession, perf: DataFrame, conv: DataFrame,
     mart = MonthlyTable(store, name, P.marketing_performance(perf, conv).schema)
     version, done = progress(store, name, [perf, conv], last, check_history)
     counted = done.get("counts")
-    for low, high in loads(perf, conv, period=period, since=first_new(done, check_history), until=last):
-        seen_perf, seen_conv = between(perf, None, high), between(conv, None, high)
-        touched = months_of(between(perf, low, high), "date") | months_of(between(conv, low, high), "conversion_date")
-        of_month = seen_perf.filter(in_months(F.col("date"), touched)).groupBy("campaign_id", month_name(F.col("date")).alias("month"))
-        counts = of_month.agg(F.count("*").alias("n"), F.max("loaded_at").alias("newest"))
+    for load in loads([(perf, "date"), (conv, "conversion_date")], done, period, last, check_history):
+        seen_perf, seen_conv, touched = between(perf, None, load.high), between(conv, None, load.high), load.months
+        of_month = seen_perf.filter(in_months(F.col("date"), touched)).groupBy("campaign_id", month_start(F.col("date")).alias("month"))
+        counts = of_month.agg(F.count("*").alias("n"), F.max("loaded_at").alias("newest")).withColumn("month", month_name(F.col("month")))
         if counted:
             counts = counts.unionByName(store.read(f"{name}_rows", counted).filter(~F.col("month").isin(*touched)))
         counted = store.write(counts, f"{name}_rows")
-        rebuilt, before = months_to_rebuild(store.read(f"{name}_rows", counted), touched, low)
+        rebuilt, before = months_to_rebuild(store.read(f"{name}_rows", counted), touched, load.low)
         fresh = P.marketing_performance(seen_perf.filter(in_months(F.col("date"), rebuilt | before)),
                                         seen_conv.filter(in_months(F.col("conversion_date"), rebuilt)))
-        fresh = fresh.filter(month_name(F.col("date")).isin(*rebuilt))
-        done = advance(done, [perf, conv], high) | {"counts": counted}
+        fresh = fresh.filter(in_months(F.col("date"), rebuilt))
+        done = advance(done, load) | {"counts": counted}
         version = mart.replace(version, fresh, month_name(F.col("date")), rebuilt, json.dumps(done))
     return mart.read(version)
 

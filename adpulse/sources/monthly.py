@@ -24,11 +24,6 @@ def month_name(date: Column) -> Column:
     return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit(UNDATED))
 
 
-def months_of(df: DataFrame, date: str) -> set[str]:
-    """The distinct months of a date column; there are no more than the calendar has."""
-    return {r["month"] for r in df.select(month_name(F.col(date)).alias("month")).distinct().collect()}
-
-
 def in_months(date: Column, months: Iterable[str]) -> Column:
     """Whether a date lies in one of the months, as plain ranges, which reach the scan."""
     within = F.lit(False)

@@ -50,6 +50,28 @@ def test_a_small_load_needs_only_the_months_around_it(spark):
     assert {m for m in after if after[m] != before.get(m)} == {"2025-01", "2025-04", "2025-06", "2025-08"}
 
 
+def test_one_scan_tells_the_loads_their_months_and_digests(spark):
+    at = [dt.datetime(2025, 3, 30), dt.datetime(2025, 4, 2), dt.datetime(2025, 4, 2), dt.datetime(2025, 5, 9)]
+    dates = [dt.date(2025, 3, 29), dt.date(2025, 3, 1), None, dt.date(2025, 5, 8)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(zip(dates, at))], "id long, date date, loaded_at timestamp")
+    start = {"upto": None, "rows": [[0, 0]]}
+    first, second = RS.loads([(df, "date")], start, "quarter", None, True)
+    assert (first.months, second.months) == ({"2025-03"}, {"2025-03", "2025-05", "0000-00"})
+    assert first.high < second.low < second.high
+    assert RS.advance(RS.advance(start, first), second)["rows"] == RS.digest([df], second.high)
+    # Rows of the last instant are taken again when history is not checked, but count only once.
+    done = {"upto": second.low, "rows": RS.digest([df], second.low)}
+    (again,) = RS.loads([(df, "date")], done, "quarter", None, False)
+    assert again.low == second.low and again.months == second.months
+    assert RS.advance(done, again)["rows"] == RS.digest([df], second.high)
+
+
+def test_spend_is_averaged_before_rows_grow_by_the_funnel(spark, sf0001):
+    raw = RawTables(spark, sf0001)
+    plan = P.marketing_performance(raw.perf, raw.conv)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("Window [")
+
+
 def test_merge_continues_within_a_quarter_and_notices_changed_history(spark, sf0001):
     perf, store = RawTables(spark, sf0001).perf, TableStore.default(spark)
     early = perf.filter("loaded_at <= '2026-01-15'")
